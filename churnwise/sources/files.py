@@ -75,3 +75,18 @@ def write_new_version(spark: SparkSession, df: DataFrame, root: str) -> str:
     path = f"{root}/v{nxt:08d}"
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the sizes and modification times of input files, so artifacts derived from
+    changed inputs are never reused."""
+    import hashlib
+    h = hashlib.sha1()
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
+            h.update(f"{path}:missing".encode())
+            continue
+        for st in fs.listStatus(p) if fs.getFileStatus(p).isDirectory() else [fs.getFileStatus(p)]:
+            h.update(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}".encode())
+    return h.hexdigest()[:12]
