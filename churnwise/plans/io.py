@@ -48,14 +48,11 @@ def dedupe_usage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.deduplicated_events(spark, data_dir)
 
 
-SUBSCRIBER_SCHEMA = declared_schema("subscribers")
-
-
 def upsert_subscribers(spark: SparkSession, batch: DataFrame, root: str) -> str:
     """Merge a batch of subscriber export rows into the current-state table: a row replaces the
     stored one only when its updated_at is later, so merging in any order or twice gives the
     same state. Each merge writes a new committed version."""
-    current = read_current_version(spark, root, SUBSCRIBER_SCHEMA)
+    current = read_current_version(spark, root, declared_schema("subscribers"))
     rows = batch if current is None else current.unionByName(batch)
     return write_new_version(spark, dedupe.current_subscribers(rows), root)
 
@@ -64,7 +61,7 @@ def subscriber_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the subscriber export into a versioned current-state table and return it."""
     root = job_dir(spark, data_dir, "subscriber_state")
     path = upsert_subscribers(spark, read_table(spark, data_dir, "subscribers"), root)
-    return spark.read.schema(SUBSCRIBER_SCHEMA).parquet(path)
+    return spark.read.schema(declared_schema("subscribers")).parquet(path)
 
 
 def binary_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
