@@ -42,9 +42,11 @@ def churn_estimator(name: str, n_train: int):
                                       minInstancesPerNode=4, featureSubsetStrategy="sqrt",
                                       maxDepth=FOREST_DEPTH, seed=SEED)
     if name == "boosted_trees":
+        # a leaf needs a log-loss hessian sum of 1, as in the usual booster default; at the
+        # base churn rate each row adds about p(1 - p) = 0.13, so about 8 rows per leaf
         return GBTClassifier(labelCol="label", maxIter=250, maxDepth=4, stepSize=0.05,
                              subsamplingRate=0.85, featureSubsetStrategy="0.85",
-                             lossType="logistic", seed=SEED)
+                             lossType="logistic", minInstancesPerNode=8, seed=SEED)
     raise ValueError(f"unknown churn model {name}")
 
 
