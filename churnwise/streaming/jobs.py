@@ -75,7 +75,8 @@ def _batches_before(spark: SparkSession, root: str, batch_id: int, schema) -> Da
     return df.where(F.col("batch") < batch_id)
 
 
-def stream_event_ingest(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+def stream_event_ingest(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest usage events as a stream into a clean table and a quarantine table."""
     root = job_dir(spark, data_dir, "streams", "event_ingest")
     customers = read_table(spark, data_dir, "subscribers")
@@ -101,7 +102,8 @@ def stream_event_ingest(spark: SparkSession, data_dir: str, as_of: dt.datetime =
             f"{root}/seen/batch={batch_id}")
         checked.unpersist()
 
-    q = (stream_table(spark, data_dir, "usage_events").writeStream.foreachBatch(ingest)
+    q = (stream_table(spark, data_dir, "usage_events", max_files_per_trigger)
+         .writeStream.foreachBatch(ingest)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     _run(q)
     return spark.read.schema(ev_schema).parquet(f"{root}/clean/batch=*")
@@ -136,8 +138,8 @@ MART_SCHEMA = ("customer_id BIGINT, signup_date DATE, plan STRING, region STRING
                "avg_order_value_90d DOUBLE, engagement_score DOUBLE")
 
 
-def streaming_feature_refresh(spark: SparkSession, data_dir: str,
-                              as_of: dt.datetime = AS_OF) -> DataFrame:
+def streaming_feature_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the unlabelled mart current while events and payments stream in."""
     root = job_dir(spark, data_dir, "streams", "feature_refresh")
     subscribers = dedupe.current_subscribers(read_table(spark, data_dir, "subscribers"))
@@ -164,7 +166,8 @@ def streaming_feature_refresh(spark: SparkSession, data_dir: str,
         kept = current.join(touched, "customer_id", "left_anti")
         write_new_version(spark, kept.unionByName(fresh), mart_root)
 
-    facts = _facts(stream_table(spark, data_dir, "usage_events"), stream_table(spark, data_dir, "payments"))
+    facts = _facts(stream_table(spark, data_dir, "usage_events", max_files_per_trigger),
+                   stream_table(spark, data_dir, "payments", max_files_per_trigger))
     q = (facts.writeStream.foreachBatch(refresh).option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())
     _run(q)
