@@ -75,6 +75,31 @@ def random_split(valid: DataFrame, salt: str = "split:value", test_share: float
                                             F.lit("test")).otherwise(F.lit("train")))
 
 
+# Encoded columns are named _enc_n_<input> for numbers and _enc_c_<input>_<hex of the value>
+# for categories, so any category text gives a plain column name and the name maps back.
+ENCODED_PREFIX = "_enc_"
+
+
+def _column(name: str, value: str | None = None) -> str:
+    if value is None:
+        return f"{ENCODED_PREFIX}n_{name}"
+    return f"{ENCODED_PREFIX}c_{name}_{value.encode('utf-8').hex()}"
+
+
+def _feature_of(column: str) -> str:
+    body = column[len(ENCODED_PREFIX):]
+    if body.startswith("n_"):
+        return body[2:]
+    name, hexed = body[2:].rsplit("_", 1)
+    return f"{name}_{bytes.fromhex(hexed).decode('utf-8')}"
+
+
+def feature_names_of(model) -> list[str]:
+    """Feature names of a fitted pipeline that starts with this encoding."""
+    assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
+    return [_feature_of(c) for c in assembler.getInputCols()]
+
+
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -93,19 +118,19 @@ class Encoding:
 
     def statement(self) -> str:
         parts = ["*"]
-        for i, (c, m, s) in enumerate(zip(NUMERIC_INPUTS, self.means, self.stds)):
-            parts.append(f"(CAST({c} AS DOUBLE) - ({m!r})) / ({s!r}) AS _z{i}")
-        k = 0
+        for c, m, sd in zip(NUMERIC_INPUTS, self.means, self.stds):
+            parts.append(f"(CAST({c} AS DOUBLE) - ({m!r})) / ({sd!r}) AS {_column(c)}")
+        ws = _sql_text(" " + chr(9) + chr(10) + chr(13) + chr(12) + chr(11) + chr(160))
         for c in CATEGORICAL_INPUTS:
-            clean = f"lower(btrim({c}, {_sql_text(' ' + chr(9) + chr(10) + chr(13) + chr(12) + chr(11) + chr(160))}))"
+            clean = f"lower(btrim({c}, {ws}))"
             for v in self.categories[c]:
-                parts.append(f"CASE WHEN {clean} = {_sql_text(v)} THEN 1.0 ELSE 0.0 END AS _h{k}")
-                k += 1
+                parts.append(f"CASE WHEN {clean} = {_sql_text(v)} THEN 1.0 ELSE 0.0 END "
+                             f"AS {_column(c, v)}")
         return "SELECT " + ", ".join(parts) + " FROM __THIS__"
 
     def input_columns(self) -> list[str]:
-        n_cat = sum(len(v) for v in self.categories.values())
-        return [f"_z{i}" for i in range(len(NUMERIC_INPUTS))] + [f"_h{k}" for k in range(n_cat)]
+        return [_column(c) for c in NUMERIC_INPUTS] + [
+            _column(c, v) for c in CATEGORICAL_INPUTS for v in self.categories[c]]
 
     def stages(self, output: str = "features") -> list:
         return [SQLTransformer(statement=self.statement()),

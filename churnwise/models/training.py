@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from churnwise.models.encoding import Encoding
 from churnwise.operators.metrics import binary_metrics, regression_metrics
+from churnwise.sources.local import small_frame
 
 SEED = 42
 # Trees deeper than this add nothing on these inputs; MLlib caps depth at 30.
@@ -132,7 +133,7 @@ def leaderboard(spark: SparkSession, metrics: list[tuple[str, dict]], key: str,
         best = metrics[0][0]
     rows = [(name, *[m[c] for c in columns], name == best) for name, m in metrics]
     schema = "model string, " + ", ".join(f"{c} double" for c in columns) + ", selected boolean"
-    df = spark.createDataFrame(rows, schema)
+    df = small_frame(spark, rows, schema)
     return df.select("model", *[F.bround(c, 4).alias(c) for c in columns], "selected"), best
 
 

@@ -15,6 +15,7 @@ from churnwise.models import encoding as enc
 from churnwise.models import training as tr
 from churnwise.sources.files import input_fingerprint, path_exists, write_json_report
 from churnwise.sources.tables import read_table, table_path
+from churnwise.sources.local import small_frame
 
 CHURN_METRICS = ["roc_auc", "pr_auc", "precision", "recall", "f1", "brier"]
 VALUE_METRICS = ["mae", "rmse", "r2"]
@@ -114,19 +115,12 @@ def _coefficients(spark: SparkSession, model: PipelineModel, names: list[str]) -
     fitted = model.stages[-1]
     rows = [(n, float(c)) for n, c in zip(names, fitted.coefficients.toArray())]
     rows.append(("intercept", float(fitted.intercept)))
-    return spark.createDataFrame(rows, "feature string, coefficient double")
+    return small_frame(spark, rows, "feature string, coefficient double")
 
 
 def _feature_names(model: PipelineModel) -> list[str]:
-    """Feature names recovered from a fitted pipeline's encoding statement."""
-    stmt = model.stages[0].getStatement()
-    names = list(enc.NUMERIC_INPUTS)
-    for part in stmt.split(" AS _h")[:-1]:
-        col = "plan" if part.rsplit("CASE WHEN lower(btrim(", 1)[1].startswith("plan") else "region"
-        value = part.rsplit(" = ", 1)[1].split(" THEN ")[0]
-        value = value[1:-1].replace("\\'", "'").replace("\\\\", "\\")
-        names.append(f"{col}_{value}")
-    return names
+    """Feature names of a fitted candidate, from its encoding stage."""
+    return enc.feature_names_of(model)
 
 
 def churn_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,9 @@ def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A folder for artifacts derived from the tables in ``data_dir``.
 
     Artifacts of different input folders never collide: the folder name carries a digest of the
-    input location.
+    input location. The library version is part of the path, so artifacts and stream checkpoints
+    written by another version are never reused.
     """
+    from churnwise import __version__
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return "/".join([work_root(spark), "churnwise", digest, *parts])
+    return "/".join([work_root(spark), "churnwise", __version__, digest, *parts])

@@ -32,6 +32,7 @@ from churnwise.sources.files import (list_versions, path_exists, read_current_ve
                                      write_new_version)
 from churnwise.sources.tables import declared_schema, read_table
 from churnwise.streaming.sources import stream_table
+from churnwise.sources.local import small_frame
 
 REQUEST_DEDUP_WINDOW = "7 days"
 
@@ -146,7 +147,7 @@ def streaming_feature_refresh(spark: SparkSession, data_dir: str, as_of: dt.date
     store_schema = FACT_SCHEMA + ", batch BIGINT"
     mart_root = f"{root}/mart"
     if not list_versions(spark, mart_root):
-        empty = spark.createDataFrame([], FACT_SCHEMA)
+        empty = small_frame(spark, [], FACT_SCHEMA)
         write_new_version(spark, _features_for(subscribers, empty, as_of), mart_root)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:

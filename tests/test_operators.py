@@ -210,15 +210,15 @@ def test_tree_shap_matches_brute_force_shapley():
             assert phi[r, j] == pytest.approx(total, abs=1e-12)
 
 
-@pytest.mark.parametrize("accuracy", [50, 10_000])
-def test_exact_quantiles_match_numpy_with_ties(spark, accuracy):
+@pytest.mark.parametrize("accuracy,limit", [(50, 0), (10_000, 0), (10_000, None)])
+def test_exact_quantiles_match_numpy_with_ties(spark, accuracy, limit):
     rng = np.random.default_rng(11)
     a = np.round(rng.exponential(3.0, 5000), 1)          # many ties
     b = rng.normal(size=37)                               # small feature
     rows = [("a", float(v)) for v in a] + [("b", float(v)) for v in b]
     df = spark.createDataFrame(rows, "feature string, value double").repartition(5)
     out = mon.exact_quantiles(df, mon.feature_frame(spark, ["a", "b", "empty"]),
-                              mon.DECILES, accuracy).collect()
+                              mon.DECILES, accuracy, in_task_limit=limit).collect()
     got = {(r.feature, r.probability): r.value for r in out}
     for name, v in [("a", a), ("b", b)]:
         for p in mon.DECILES:
