@@ -49,6 +49,11 @@ def random_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_split(spark, data_dir).select("customer_id", "next_30d_revenue", "split")
 
 
+# Rows per partition of the cached training set: iterative fits run several stages per round,
+# so small inputs gain from few partitions and large ones still spread over the cluster.
+TRAIN_ROWS_PER_PARTITION = 50_000
+
+
 class _Task:
     """One task's split, frozen encoding and cached encoded train and test rows."""
 
@@ -59,7 +64,12 @@ class _Task:
         model = self.encoding.pipeline_model()
         encoded = model.transform(self.split.withColumn("label", F.col(label).cast("double")))
         encoded = encoded.select("customer_id", "split", "label", "features", "plan", "region")
-        self.train = encoded.where(F.col("split") == "train").drop("split").persist()
+        n_rows = self.split.count()
+        spark = split.sparkSession
+        parts = max(2, min(spark.sparkContext.defaultParallelism,
+                           -(-n_rows // TRAIN_ROWS_PER_PARTITION)))
+        self.train = (encoded.where(F.col("split") == "train").drop("split")
+                      .repartition(parts).persist())
         self.test = self.split.where(F.col("split") == "test").withColumn(
             "label", F.col(label).cast("double"))
         self.n_train = self.train.count()
@@ -171,22 +181,33 @@ def value_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _value_metrics(spark, data_dir, "boosted_trees")
 
 
+# Candidates fitted at the same time; boosting runs many small jobs that leave cores idle, so
+# concurrent fits share the cluster better than a sequence (as MLlib's tuning parallelism does).
+FIT_PARALLELISM = 3
+
+
 def _train(spark: SparkSession, data_dir: str, task_name: str) -> DataFrame:
+    from concurrent.futures import ThreadPoolExecutor
     churn = task_name == "churn"
     names = tr.CHURN_CANDIDATES if churn else tr.VALUE_CANDIDATES
     metric_cols = CHURN_METRICS if churn else VALUE_METRICS
     task = _churn_task(spark, data_dir) if churn else _value_task(spark, data_dir)
-    results, runs = [], []
+
+    def fit_and_score(name: str):
+        model = _candidate(spark, data_dir, task_name, name, task)
+        m = (tr.evaluate_churn(model, task.test) if churn
+             else tr.evaluate_value(model, task.test)).collect()[0].asDict()
+        run = tr.run_record(task_name, name, model.stages[-1], m,
+                            [model_dir(spark, data_dir, f"{task_name}_candidates", name)])
+        return (name, m), run
+
     try:
-        for name in names:
-            model = _candidate(spark, data_dir, task_name, name, task)
-            m = (tr.evaluate_churn(model, task.test) if churn
-                 else tr.evaluate_value(model, task.test)).collect()[0].asDict()
-            results.append((name, m))
-            runs.append(tr.run_record(task_name, name, model.stages[-1], m,
-                                      [model_dir(spark, data_dir, f"{task_name}_candidates", name)]))
+        with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+            done = list(pool.map(fit_and_score, names))   # keeps candidate order
     finally:
         task.close()
+    results = [d[0] for d in done]
+    runs = [d[1] for d in done]
     board, best = tr.leaderboard(spark, results, "roc_auc" if churn else "rmse", churn, metric_cols)
     best_model = PipelineModel.load(model_dir(spark, data_dir, f"{task_name}_candidates", best))
     tr.save_model(best_model, model_dir(spark, data_dir, task_name))
