@@ -296,3 +296,12 @@ def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.coalesce(F.sum(F.when(F.col("high_risk"), v)), F.lit(0.0)).alias("revenue_at_risk"),
                  F.coalesce(F.sum(F.col("churn_probability") * v), F.lit(0.0))
                  .alias("expected_revenue_loss")))
+
+
+def model_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run records appended by the training jobs: one per fitted candidate and run, with model
+    family, parameters, holdout metrics and artifact paths (training first if none ran)."""
+    for task in ("churn", "value"):
+        saved_model(spark, data_dir, task)
+    path = model_dir(spark, data_dir, "runs")
+    return spark.read.schema(tr.RUN_SCHEMA).parquet(path)
