@@ -56,15 +56,26 @@ def rfm_features_unlabelled(spark: SparkSession, data_dir: str, as_of: dt.dateti
     return _rfm(spark, data_dir, as_of).select(*MART_COLUMNS, "engagement_score")
 
 
-def customer_feature_mart(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """The labelled mart: unlabelled features inner-joined to the modelling labels, stamped
-    with the run time."""
+def labelled_mart(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Unlabelled features inner-joined to the modelling labels, stamped with the run time."""
     labels = read_table(spark, data_dir, "modeling_table")
     mart = feat.attach_labels(rfm_features_unlabelled(spark, data_dir, as_of), labels)
     return mart.select(*MART_COLUMNS, "churn_30d", "next_30d_revenue", "engagement_score",
                        F.current_timestamp().alias("etl_run_ts"))
 
 
+def customer_feature_mart(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The labelled mart: overwrites it as Parquet (one run stamp on every row), exports it
+    without the stamp as header CSV, and returns the stored rows."""
+    from churnwise.session import job_dir
+    from churnwise.sources.files import write_csv_export
+    path = job_dir(spark, data_dir, "mart")
+    labelled_mart(spark, data_dir, as_of).write.mode("overwrite").parquet(f"{path}/parquet")
+    stored = spark.read.parquet(f"{path}/parquet")
+    write_csv_export(stored.drop("etl_run_ts"), f"{path}/csv")
+    return stored
+
+
 def rule_segment_hints(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Rule-based segment (new, engaged, established) from tenure and engagement."""
     rfm = rfm_features_unlabelled(spark, data_dir, as_of)

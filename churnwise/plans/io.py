@@ -34,7 +34,7 @@ def feature_mart_etl(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS
     report = read_json_report(spark, f"{root}/quality_report", gate.schema)
     row = report.collect()[0]
     if row["passed"]:
-        mart = pf.customer_feature_mart(spark, data_dir, as_of)
+        mart = pf.labelled_mart(spark, data_dir, as_of)
         mart.write.mode("overwrite").parquet(f"{root}/mart")
         stored = spark.read.parquet(f"{root}/mart")
         write_csv_export(stored.drop("etl_run_ts"), f"{root}/mart_csv")
@@ -113,7 +113,7 @@ def csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     importances, each read back with its source schema."""
     from churnwise.plans import explain as px, segments as ps
     root = job_dir(spark, data_dir, "exports")
-    mart = pf.customer_feature_mart(spark, data_dir).drop("etl_run_ts")
+    mart = pf.labelled_mart(spark, data_dir).drop("etl_run_ts")
     segs = ps.customer_segmentation(spark, data_dir)
     report = px.shap_report(spark, data_dir)
     imp = report.where((F.col("task") == "churn") & (F.col("status") == "ok")).select(
@@ -149,8 +149,8 @@ def json_report_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnwise.operators import experiments as ab
     exp = pe.experiment_report_rows(ab.experiment_analysis(reduced), ab.segment_effects(reduced))
     reports = {
-        "quality_report": pq.quality_report(spark, data_dir),
-        "etl_quality_gate": pq.etl_quality_gate(spark, data_dir),
+        "quality_report": pq.modeling_profile(spark, data_dir),
+        "etl_quality_gate": pq.quality_gate_report(spark, data_dir),
         "experiment_analysis": exp,
         "churn_model_training": pm.churn_model_training(spark, data_dir),
         "value_model_training": pm.value_model_training(spark, data_dir),
