@@ -84,3 +84,8 @@ def test_stratified_split_keeps_rate_and_customers_together(spark):
         n = sum(1 for r in out if r.churn_30d == label)
         test = sum(1 for r in out if r.churn_30d == label and r.split == "test")
         assert test >= -(-n // 4) and test <= -(-n // 4) + 1
+
+
+def test_missing_model_is_a_clear_error(spark, tmp_path):
+    with pytest.raises(tr.ModelNotFoundError, match="churn"):
+        tr.load_model(spark, str(tmp_path / "nothing_here"), "churn")
