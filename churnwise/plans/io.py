@@ -115,7 +115,7 @@ def csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_dir(spark, data_dir, "exports")
     mart = pf.labelled_mart(spark, data_dir).drop("etl_run_ts")
     segs = ps.customer_segmentation(spark, data_dir)
-    report = px.shap_report(spark, data_dir)
+    report = px.stored_shap_report(spark, data_dir)
     imp = report.where((F.col("task") == "churn") & (F.col("status") == "ok")).select(
         "feature", "mean_abs_shap")
     parts = [_csv_roundtrip(spark, "customer_feature_mart", mart, f"{root}/mart"),
@@ -154,7 +154,7 @@ def json_report_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         "experiment_analysis": exp,
         "churn_model_training": pm.churn_model_training(spark, data_dir),
         "value_model_training": pm.value_model_training(spark, data_dir),
-        "shap_report": px.shap_report(spark, data_dir),
+        "shap_report": px.stored_shap_report(spark, data_dir),
         "monitoring_report": pmon.monitoring_rows(spark, data_dir),
     }
     parts = [_report_equal(spark, n, df, f"{root}/{n}") for n, df in reports.items()]

@@ -235,6 +235,22 @@ def saved_model(spark: SparkSession, data_dir: str, task_name: str) -> PipelineM
     return tr.load_model(spark, path, task_name)
 
 
+def ensure_models(spark: SparkSession, data_dir: str,
+                  tasks: tuple[str, ...] = ("churn", "value")) -> dict[str, object]:
+    """Make sure each task has a saved selected model, training missing ones concurrently.
+    Returns, per task, the loaded model or the exception that prevented it."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def get(task: str):
+        try:
+            return saved_model(spark, data_dir, task)
+        except Exception as exc:  # reported per task by the caller
+            return exc
+
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        return dict(zip(tasks, pool.map(get, tasks)))
+
+
 def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid modelling rows for scoring (labels not required), repeats kept."""
     return enc.valid_rows(_modeling(spark, data_dir))
@@ -301,7 +317,8 @@ def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run records appended by the training jobs: one per fitted candidate and run, with model
     family, parameters, holdout metrics and artifact paths (training first if none ran)."""
-    for task in ("churn", "value"):
-        saved_model(spark, data_dir, task)
+    for task, model in ensure_models(spark, data_dir).items():
+        if isinstance(model, Exception):
+            raise model
     path = model_dir(spark, data_dir, "runs")
     return spark.read.schema(tr.RUN_SCHEMA).parquet(path)
