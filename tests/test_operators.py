@@ -224,3 +224,16 @@ def test_exact_quantiles_match_numpy_with_ties(spark, accuracy, limit):
         for p in mon.DECILES:
             assert got[(name, p)] == pytest.approx(float(np.quantile(v, p)), abs=1e-12)
     assert got[("empty", None)] is None
+
+
+def test_key_flag_with_a_hot_key_matches_a_plain_join(spark):
+    from churnwise.operators.joins import hot_keys, with_key_flag
+    # made-up rows: customer 17 holds a third of them, 99 is unknown, some keys are null
+    rows = [(i, 17 if i % 3 == 0 else (99 if i % 50 == 1 else (None if i % 41 == 0 else i % 20)))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "id bigint, customer_id bigint")
+    keys = spark.createDataFrame([(k,) for k in list(range(20)) + [17]], "customer_id bigint")
+    assert 17 in hot_keys(df, "customer_id")
+    got = sorted((r.id, r.flag) for r in with_key_flag(df, keys, "customer_id", "flag", F.col("id")).collect())
+    known = set(range(20))
+    assert got == sorted((i, c is not None and c in known) for i, c in rows)
