@@ -237,3 +237,14 @@ def test_key_flag_with_a_hot_key_matches_a_plain_join(spark):
     got = sorted((r.id, r.flag) for r in with_key_flag(df, keys, "customer_id", "flag", F.col("id")).collect())
     known = set(range(20))
     assert got == sorted((i, c is not None and c in known) for i, c in rows)
+
+
+def test_schema_mismatch_is_refused_not_cast(spark, tmp_path):
+    from churnwise.sources.tables import SchemaMismatchError, read_table
+    # made-up export where customer_id arrives as text
+    spark.createDataFrame([("1", None, "pro", "west", 10, None)],
+                          "customer_id string, signup_date date, plan string, region string, "
+                          "tenure_days int, updated_at timestamp_ntz") \
+        .write.parquet(str(tmp_path / "subscribers.parquet"))
+    with pytest.raises(SchemaMismatchError, match="customer_id"):
+        read_table(spark, str(tmp_path), "subscribers")
