@@ -46,19 +46,29 @@ def _ts(value: dt.datetime) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def _fan_out(df: DataFrame, ts_col: str, days: Sequence[dt.date]) -> tuple[DataFrame, Column]:
+def _window_start(day: dt.date, days_before: int, exact_days: bool) -> dt.datetime:
+    """Start of a window ending at the as-of instant of ``day``: midnight ``days_before`` days
+    before the as-of day, or with ``exact_days`` exactly ``days_before`` x 24 hours before the
+    as-of instant."""
+    if exact_days:
+        return as_of_instant(day) - dt.timedelta(days=days_before)
+    return _midnight(day, days_before)
+
+
+def _fan_out(df: DataFrame, ts_col: str, days: Sequence[dt.date],
+             exact_days: bool = False) -> tuple[DataFrame, Column]:
     """Attach ``as_of_date`` for every snapshot whose lookback holds the row's time.
 
-    Returns the fanned-out rows and a helper expression for "ts >= D - n days" of the row's
-    snapshot. One snapshot is a plain filter; several use a bounded explode of a literal array.
+    One snapshot is a plain filter; several use a bounded explode of a literal array.
     """
-    lo = _midnight(min(days), LOOKBACK_DAYS)
+    lo = _window_start(min(days), LOOKBACK_DAYS, exact_days)
     hi = as_of_instant(max(days))
     # a range filter the Parquet scan can push down, covering every snapshot
     df = df.where(F.col(ts_col).between(_ts(lo), _ts(hi)))
     if len(days) == 1:
         return df.withColumn("as_of_date", F.lit(days[0])), None
-    snaps = F.array(*[F.struct(F.lit(d).alias("d"), _ts(_midnight(d, LOOKBACK_DAYS)).alias("lo"),
+    snaps = F.array(*[F.struct(F.lit(d).alias("d"),
+                               _ts(_window_start(d, LOOKBACK_DAYS, exact_days)).alias("lo"),
                                _ts(as_of_instant(d)).alias("hi")) for d in days])
     df = (df.withColumn("_snap", F.explode(snaps))
             .where(F.col(ts_col).between(F.col("_snap.lo"), F.col("_snap.hi")))
@@ -66,9 +76,13 @@ def _fan_out(df: DataFrame, ts_col: str, days: Sequence[dt.date]) -> tuple[DataF
     return df, None
 
 
-def _since(ts_col: str, days_before: int) -> Column:
-    """ts >= midnight of the row's as-of day minus ``days_before`` days."""
-    start = F.date_sub(F.col("as_of_date"), days_before).cast("timestamp_ntz")
+def _since(ts_col: str, days_before: int, exact_days: bool = False) -> Column:
+    """ts >= the start of the row's snapshot window of ``days_before`` days."""
+    if exact_days:
+        start = F.col("as_of_date").cast("timestamp_ntz") + F.make_dt_interval(
+            F.lit(-days_before), F.lit(23), F.lit(59), F.lit(59))
+    else:
+        start = F.date_sub(F.col("as_of_date"), days_before).cast("timestamp_ntz")
     return F.col(ts_col) >= start
 
 
@@ -83,23 +97,26 @@ def lookback_events(events: DataFrame, as_of: dt.date | dt.datetime) -> DataFram
                                                   _ts(as_of_instant(day))))
 
 
-def event_activity_features(events: DataFrame, as_of: dt.date | Sequence[dt.date]) -> DataFrame:
+def event_activity_features(events: DataFrame, as_of: dt.date | Sequence[dt.date],
+                            exact_days: bool = False) -> DataFrame:
     """Per customer (and as-of day): recency, windowed counts, type breadth, support count, trend.
 
     ``events`` should already be deduplicated. Only rows with a customer and a time inside the
     90-day lookback count. ``as_of`` is one day or a list of days; with a list the result has an
-    ``as_of_date`` column.
+    ``as_of_date`` column. Windows start at midnight by default, so "7 days" spans 8 calendar
+    days and "previous 7 days" 7; ``exact_days`` makes every window exactly n x 24 hours.
     """
     days = [_day(as_of)] if isinstance(as_of, (dt.date, dt.datetime)) else [_day(d) for d in as_of]
     ev = events.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "event_ts", clean_label("event_type").alias("event_type"))
-    ev, _ = _fan_out(ev, "event_ts", days)
+    ev, _ = _fan_out(ev, "event_ts", days, exact_days)
     keys = _group_keys(days)
     agg = ev.groupBy(*keys).agg(
         F.max("event_ts").alias("_last"),
-        F.count_if(_since("event_ts", 30)).alias("frequency_30d"),
-        F.count_if(_since("event_ts", 7)).alias("events_7d"),
-        F.count_if(_since("event_ts", 14) & ~_since("event_ts", 7)).alias("events_prev_7d"),
+        F.count_if(_since("event_ts", 30, exact_days)).alias("frequency_30d"),
+        F.count_if(_since("event_ts", 7, exact_days)).alias("events_7d"),
+        F.count_if(_since("event_ts", 14, exact_days) & ~_since("event_ts", 7, exact_days))
+        .alias("events_prev_7d"),
         F.count_distinct("event_type").alias("event_type_breadth"),
         F.count_if(F.col("event_type") == "support").alias("support_events_90d"),
     )
@@ -116,8 +133,8 @@ def event_activity_features(events: DataFrame, as_of: dt.date | Sequence[dt.date
     return out.drop("as_of_date") if len(days) == 1 else out
 
 
-def transaction_value_features(payments: DataFrame,
-                               as_of: dt.date | Sequence[dt.date]) -> DataFrame:
+def transaction_value_features(payments: DataFrame, as_of: dt.date | Sequence[dt.date],
+                               exact_days: bool = False) -> DataFrame:
     """Per customer (and as-of day): spend over 30 and 90 days, payment count, mean amount.
 
     Amounts are summed as exact decimals and reported as doubles; refunds count negatively;
@@ -126,10 +143,10 @@ def transaction_value_features(payments: DataFrame,
     days = [_day(as_of)] if isinstance(as_of, (dt.date, dt.datetime)) else [_day(d) for d in as_of]
     pay = payments.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "transaction_ts", "amount")
-    pay, _ = _fan_out(pay, "transaction_ts", days)
+    pay, _ = _fan_out(pay, "transaction_ts", days, exact_days)
     keys = _group_keys(days)
     agg = pay.groupBy(*keys).agg(
-        F.sum(F.when(_since("transaction_ts", 30), F.col("amount"))).alias("_m30"),
+        F.sum(F.when(_since("transaction_ts", 30, exact_days), F.col("amount"))).alias("_m30"),
         F.sum("amount").alias("_m90"),
         F.count(F.lit(1)).alias("transactions_90d"),
         F.count("amount").alias("_n_amount"),
@@ -154,7 +171,7 @@ FEATURE_COLUMNS = ["tenure_days", *EVENT_COLUMNS, *SPEND_COLUMNS, "engagement_sc
 
 
 def rfm_features(subscribers_current: DataFrame, events: DataFrame, payments: DataFrame,
-                 as_of: dt.date | Sequence[dt.date]) -> DataFrame:
+                 as_of: dt.date | Sequence[dt.date], exact_days: bool = False) -> DataFrame:
     """Unlabelled feature mart: one row per current subscriber (and as-of day).
 
     Joins the event and spend aggregates to the customer master on customer_id; inactive
@@ -164,8 +181,8 @@ def rfm_features(subscribers_current: DataFrame, events: DataFrame, payments: Da
     """
     single = isinstance(as_of, (dt.date, dt.datetime))
     days = [_day(as_of)] if single else [_day(d) for d in as_of]
-    ev = event_activity_features(events, days[0] if single else days)
-    tx = transaction_value_features(payments, days[0] if single else days)
+    ev = event_activity_features(events, days[0] if single else days, exact_days)
+    tx = transaction_value_features(payments, days[0] if single else days, exact_days)
     cust = subscribers_current.select("customer_id", "signup_date", "plan", "region")
     if single:
         cust = cust.withColumn("as_of_date", F.lit(days[0]))

@@ -63,3 +63,16 @@ def test_reporting_features_differ_from_the_mart_as_defined(spark):
     assert r.engagement_score == pytest.approx(1 / 6) and r.tenure_days == 400
     r = out[2]
     assert (r.recency_days, r.frequency_30d, r.monetary_30d, r.engagement_score) == (30, 0, Decimal("0.00"), 0.0)
+
+
+def test_exact_day_windows(spark):
+    ev = spark.createDataFrame(EVENTS, "event_id bigint, customer_id bigint, "
+                                       "event_ts timestamp_ntz, event_type string")
+    pay = spark.createDataFrame(PAYMENTS, "transaction_id bigint, customer_id bigint, "
+                                          "transaction_ts timestamp_ntz, amount decimal(12,2)")
+    subs = spark.createDataFrame([(1, dt.date(2023, 1, 15), "pro", "west")],
+                                 "customer_id bigint, signup_date date, plan string, region string")
+    r = feat.rfm_features(subs, ev, pay, AS_OF, exact_days=True).collect()[0]
+    assert (r.frequency_30d, r.events_7d, r.events_prev_7d) == (3, 1, 2)
+    assert (r.event_type_breadth, r.support_events_90d, r.recency_days) == (3, 1, 2)
+    assert (r.monetary_30d, r.monetary_90d, r.transactions_90d, r.avg_order_value_90d) == (10.0, 30.0, 2, 15.0)
