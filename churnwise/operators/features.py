@@ -56,7 +56,7 @@ def _window_start(day: dt.date, days_before: int, exact_days: bool) -> dt.dateti
 
 
 def _fan_out(df: DataFrame, ts_col: str, days: Sequence[dt.date],
-             exact_days: bool = False) -> tuple[DataFrame, Column]:
+             exact_days: bool = False) -> DataFrame:
     """Attach ``as_of_date`` for every snapshot whose lookback holds the row's time.
 
     One snapshot is a plain filter; several use a bounded explode of a literal array.
@@ -66,14 +66,14 @@ def _fan_out(df: DataFrame, ts_col: str, days: Sequence[dt.date],
     # a range filter the Parquet scan can push down, covering every snapshot
     df = df.where(F.col(ts_col).between(_ts(lo), _ts(hi)))
     if len(days) == 1:
-        return df.withColumn("as_of_date", F.lit(days[0])), None
+        return df.withColumn("as_of_date", F.lit(days[0]))
     snaps = F.array(*[F.struct(F.lit(d).alias("d"),
                                _ts(_window_start(d, LOOKBACK_DAYS, exact_days)).alias("lo"),
                                _ts(as_of_instant(d)).alias("hi")) for d in days])
     df = (df.withColumn("_snap", F.explode(snaps))
             .where(F.col(ts_col).between(F.col("_snap.lo"), F.col("_snap.hi")))
             .withColumn("as_of_date", F.col("_snap.d")).drop("_snap"))
-    return df, None
+    return df
 
 
 def _since(ts_col: str, days_before: int, exact_days: bool = False) -> Column:
@@ -109,7 +109,7 @@ def event_activity_features(events: DataFrame, as_of: dt.date | Sequence[dt.date
     days = [_day(as_of)] if isinstance(as_of, (dt.date, dt.datetime)) else [_day(d) for d in as_of]
     ev = events.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "event_ts", clean_label("event_type").alias("event_type"))
-    ev, _ = _fan_out(ev, "event_ts", days, exact_days)
+    ev = _fan_out(ev, "event_ts", days, exact_days)
     keys = _group_keys(days)
     agg = ev.groupBy(*keys).agg(
         F.max("event_ts").alias("_last"),
@@ -143,7 +143,7 @@ def transaction_value_features(payments: DataFrame, as_of: dt.date | Sequence[dt
     days = [_day(as_of)] if isinstance(as_of, (dt.date, dt.datetime)) else [_day(d) for d in as_of]
     pay = payments.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "transaction_ts", "amount")
-    pay, _ = _fan_out(pay, "transaction_ts", days, exact_days)
+    pay = _fan_out(pay, "transaction_ts", days, exact_days)
     keys = _group_keys(days)
     agg = pay.groupBy(*keys).agg(
         F.sum(F.when(_since("transaction_ts", 30, exact_days), F.col("amount"))).alias("_m30"),
