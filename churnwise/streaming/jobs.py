@@ -68,12 +68,29 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(scored.schema).parquet(f"{root}/scores")
 
 
-def _batches_before(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame | None:
-    """Rows committed by batches before ``batch_id`` (per-batch folders ``batch=<n>``)."""
+def _batches_before(spark: SparkSession, root: str, batch_id: int, schema,
+                    id_col: str | None = None, id_range: tuple | None = None) -> DataFrame | None:
+    """Rows committed by batches before ``batch_id`` (per-batch folders ``batch=<n>``).
+
+    With ``id_range`` only rows whose ``id_col`` lies in it are read: an earlier copy of an id
+    in the current batch must lie in the batch's own id range, so the filter is exact, and it
+    reaches the Parquet scan, where files of other id ranges are skipped by their statistics.
+    """
     if not path_exists(spark, root):
         return None
     df = spark.read.schema(schema).option("basePath", root).parquet(f"{root}/batch=*")
-    return df.where(F.col("batch") < batch_id)
+    df = df.where(F.col("batch") < batch_id)
+    if id_range is not None:
+        lo, hi = id_range
+        if lo is None:
+            return df.limit(0)
+        df = df.where(F.col(id_col).between(lo, hi))
+    return df
+
+
+def _id_range(batch: DataFrame, id_col: str) -> tuple:
+    r = batch.agg(F.min(id_col), F.max(id_col)).collect()[0]
+    return r[0], r[1]
 
 
 def stream_event_ingest(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
@@ -85,7 +102,8 @@ def stream_event_ingest(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     seen_schema = "event_id BIGINT, batch BIGINT"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        seen = _batches_before(spark, f"{root}/seen", batch_id, seen_schema)
+        seen = _batches_before(spark, f"{root}/seen", batch_id, seen_schema, "event_id",
+                               _id_range(batch, "event_id"))
         checked = validate_events(batch, customers, as_of)
         if seen is not None:
             earlier = seen.select("event_id").distinct().withColumn("_earlier", F.lit(True))
@@ -99,8 +117,8 @@ def stream_event_ingest(spark: SparkSession, data_dir: str, as_of: dt.datetime =
             "overwrite").parquet(f"{root}/clean/batch={batch_id}")
         checked.where(F.col("status") == "quarantined").drop("status").write.mode(
             "overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
-        checked.select("event_id").distinct().write.mode("overwrite").parquet(
-            f"{root}/seen/batch={batch_id}")
+        checked.select("event_id").distinct().sortWithinPartitions("event_id").write.mode(
+            "overwrite").parquet(f"{root}/seen/batch={batch_id}")
         checked.unpersist()
 
     q = (stream_table(spark, data_dir, "usage_events", max_files_per_trigger)
@@ -152,10 +170,11 @@ def streaming_feature_refresh(spark: SparkSession, data_dir: str, as_of: dt.date
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         new = dedupe.keep_one_per_key(batch, ["kind", "id"], "ingested_at")
-        stored = _batches_before(spark, f"{root}/facts", batch_id, store_schema)
+        stored = _batches_before(spark, f"{root}/facts", batch_id, store_schema, "id",
+                                 _id_range(batch, "id"))
         if stored is not None:
             new = new.join(stored.select("kind", "id").distinct(), ["kind", "id"], "left_anti")
-        new.write.mode("overwrite").parquet(f"{root}/facts/batch={batch_id}")
+        new.sortWithinPartitions("id").write.mode("overwrite").parquet(f"{root}/facts/batch={batch_id}")
         all_facts = spark.read.schema(store_schema).option("basePath", f"{root}/facts").parquet(
             f"{root}/facts/batch=*").where(F.col("batch") <= batch_id).drop("batch")
         touched = (spark.read.parquet(f"{root}/facts/batch={batch_id}").select("customer_id")
