@@ -7,7 +7,6 @@ reads the cache.
 
 from __future__ import annotations
 
-import json
 import time
 from collections.abc import Callable
 
@@ -104,10 +103,6 @@ def value_prediction(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).withColumn("value_raw", F.col("prediction"))
 
 
-def _strip(df: DataFrame, keep: list[str]) -> DataFrame:
-    return df.select(*keep)
-
-
 def evaluate_churn(model: PipelineModel, test: DataFrame) -> DataFrame:
     scored = churn_probability(model, test).select("label", "churn_probability")
     return binary_metrics(scored, "label", "churn_probability").drop("rows")
@@ -177,7 +172,3 @@ def run_record(prefix: str, name: str, est, metrics: dict, artifacts: list[str])
     return {"run_name": f"{prefix}-{name}", "model_family": type(est).__name__,
             "params": estimator_params(est), "metrics": metrics, "artifacts": artifacts,
             "time": time.time()}
-
-
-def to_json_line(d: dict) -> str:
-    return json.dumps(d, sort_keys=True, default=str)

@@ -248,3 +248,15 @@ def test_schema_mismatch_is_refused_not_cast(spark, tmp_path):
         .write.parquet(str(tmp_path / "subscribers.parquet"))
     with pytest.raises(SchemaMismatchError, match="customer_id"):
         read_table(spark, str(tmp_path), "subscribers")
+
+
+def test_power_constant_matches_the_stored_value():
+    from churnwise.functions.stats import POWER_K, power_constant
+    assert power_constant(0.05, 0.8) == pytest.approx(POWER_K, abs=1e-9)
+
+
+def test_tables_register_for_sql(spark, data_root):
+    from churnwise.sources.tables import read_tables
+    tables = read_tables(spark, str(data_root / "sf0.001"), ["subscribers", "payments"], register=True)
+    n = spark.sql("SELECT count(*) FROM subscribers").collect()[0][0]
+    assert n == tables["subscribers"].count() and "payments" in tables
