@@ -260,3 +260,19 @@ def test_tables_register_for_sql(spark, data_root):
     tables = read_tables(spark, str(data_root / "sf0.001"), ["subscribers", "payments"], register=True)
     n = spark.sql("SELECT count(*) FROM subscribers").collect()[0][0]
     assert n == tables["subscribers"].count() and "payments" in tables
+
+
+def test_label_rounded_edges():
+    from churnwise.operators.monitoring import label_rounded_edges
+    assert label_rounded_edges([0.0, 5.642000000000001, 8.504, 163.88]) == [-0.001, 5.642, 8.504, 163.88]
+    assert label_rounded_edges([0.0173, 0.14719000000000002, 0.9369]) == [0.0163, 0.147, 0.937]
+    # 1.0001 and 1.0002 collide at 3 decimals, so 4 are used
+    assert label_rounded_edges([1.0, 1.0001, 1.0002]) == [0.9999, 1.0001, 1.0002]
+
+
+def test_psi_with_label_rounded_edges(spark):
+    b = spark.createDataFrame([("f", float(v)) for v in [1, 2, 3, 4]], "feature string, value double")
+    c = spark.createDataFrame([("f", float(v)) for v in [1, 3, 4, 4]], "feature string, value double")
+    edges = mon.exact_edges(b, mon.feature_frame(spark, ["f"]), [0.0, 0.5, 1.0], edge_digits=3)
+    assert edges.collect()[0].edges == [0.999, 2.5, 4.0]
+    assert mon.psi(edges, b, c).collect()[0].psi == pytest.approx(0.274652, abs=1e-6)
