@@ -58,3 +58,44 @@ def test_features_ignore_row_order_and_partitioning(spark, events, parts):
     fa = feat.event_activity_features(dedupe.dedupe_events(a), AS_OF.date())
     fb = feat.event_activity_features(dedupe.dedupe_events(b), AS_OF.date())
     assert sorted(fa.collect()) == sorted(fb.collect())
+
+
+@SETTINGS
+@given(st.integers(1, 60), st.integers(0, 60), st.integers(1, 60), st.integers(0, 60))
+def test_swapping_arms_negates_lift_and_keeps_p(spark, nc, cc, nt, tc):
+    from churnwise.operators import experiments as ab
+    cc, tc = min(cc, nc), min(tc, nt)
+
+    def rows(control, treatment):
+        out = []
+        for variant, n, k in [(control, nc, cc), (treatment, nt, tc)]:
+            out += [("e", variant, 1, "s")] * k + [("e", variant, 0, "s")] * (n - k)
+        return spark.createDataFrame(out, "experiment_id string, variant string, converted int, "
+                                          "segment_hint string")
+
+    a = ab.experiment_analysis(rows("control", "treatment")).collect()[0]
+    b = ab.experiment_analysis(rows("treatment", "control")).collect()[0]
+    assert a.absolute_lift == -b.absolute_lift or abs(a.absolute_lift + b.absolute_lift) < 1e-12
+    if a.p_value is None:
+        assert b.p_value is None
+    else:
+        assert abs(a.p_value - b.p_value) < 1e-12
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 30), st.integers(0, 1)), min_size=1, max_size=80))
+def test_stratified_split_is_complete_and_keeps_customers_whole(spark, rows):
+    from churnwise.models.encoding import stratified_split
+    # a customer keeps one label here, as repeated rows of one customer do
+    labels = {}
+    data = [(c, labels.setdefault(c, y)) for c, y in rows]
+    out = stratified_split(spark.createDataFrame(data, "customer_id bigint, churn_30d int")).collect()
+    assert len(out) == len(data)
+    sides = {}
+    for r in out:
+        sides.setdefault(r.customer_id, set()).add(r.split)
+    assert all(len(s) == 1 for s in sides.values())
+    for label in (0, 1):
+        n = sum(1 for _, y in data if y == label)
+        test = sum(1 for r in out if r.churn_30d == label and r.split == "test")
+        assert (n == 0 and test == 0) or test >= -(-n // 4)
