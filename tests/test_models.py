@@ -89,3 +89,20 @@ def test_stratified_split_keeps_rate_and_customers_together(spark):
 def test_missing_model_is_a_clear_error(spark, tmp_path):
     with pytest.raises(tr.ModelNotFoundError, match="churn"):
         tr.load_model(spark, str(tmp_path / "nothing_here"), "churn")
+
+
+def test_kmeans_segment_laws(spark, data_root):
+    from churnwise.models.segmentation import SEGMENT_INPUTS
+    from churnwise.plans import segments
+    folder = str(data_root / "sf0.01")
+    rows = segments.segment_rows(spark, folder)
+    seg = segments.segment_model(spark, folder).transform(rows).select("segment", *SEGMENT_INPUTS).toPandas()
+    x = seg[SEGMENT_INPUTS].to_numpy(dtype=float)
+    z = (x - x.mean(0)) / np.where(x.std(0) > 0, x.std(0), 1.0)
+    labels = seg["segment"].to_numpy()
+    assert sorted(set(labels)) == [0, 1, 2, 3]
+    means = np.array([z[labels == k].mean(0) for k in range(4)])
+    assert list(np.argsort(means[:, 0])) == [0, 1, 2, 3]     # numbered by mean recency
+    dist = ((z[:, None, :] - means[None]) ** 2).sum(-1)
+    own = dist[np.arange(len(z)), labels]
+    assert np.all(own <= dist.min(1) + 1e-9)
