@@ -106,3 +106,18 @@ def test_kmeans_segment_laws(spark, data_root):
     dist = ((z[:, None, :] - means[None]) ** 2).sum(-1)
     own = dist[np.arange(len(z)), labels]
     assert np.all(own <= dist.min(1) + 1e-9)
+
+
+def test_projection_matches_numpy_eigenvectors(spark, data_root):
+    from churnwise.models.segmentation import SEGMENT_INPUTS
+    from churnwise.plans import segments
+    folder = str(data_root / "sf0.01")
+    rows = segments.segment_rows(spark, folder)
+    got = segments.pca_projection(spark, folder).toPandas()
+    x = rows.select(*SEGMENT_INPUTS).toPandas().to_numpy(dtype=float)
+    z = (x - x.mean(0)) / np.where(x.std(0) > 0, x.std(0), 1.0)
+    vals, vecs = np.linalg.eigh(np.cov(z, rowvar=False))
+    comps = vecs[:, np.argsort(vals)[::-1][:2]].T
+    comps *= np.sign(comps[np.arange(2), np.abs(comps).argmax(1)])[:, None]
+    want = z @ comps.T
+    assert np.allclose(got[["pca1", "pca2"]].to_numpy(), want, atol=1e-6)
