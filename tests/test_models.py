@@ -121,3 +121,21 @@ def test_projection_matches_numpy_eigenvectors(spark, data_root):
     comps *= np.sign(comps[np.arange(2), np.abs(comps).argmax(1)])[:, None]
     want = z @ comps.T
     assert np.allclose(got[["pca1", "pca2"]].to_numpy(), want, atol=1e-6)
+
+
+def test_linear_attribution_laws(spark, data_root):
+    from pyspark.ml.functions import vector_to_array
+    from churnwise.plans import explain, models
+    folder = str(data_root / "sf0.01")
+    attr = explain.linear_attributions(spark, folder).toPandas()
+    model = models._candidate(spark, folder, "churn", "logistic")
+    sample = explain.explain_sample(spark, folder)
+    raw = model.transform(sample).select("customer_id", vector_to_array("rawPrediction")[1].alias("m")).toPandas()
+    mean_logit = raw["m"].mean()
+    per_feature = attr.groupby("feature")["attribution"].mean()
+    assert np.allclose(per_feature.to_numpy(), 0.0, atol=1e-9)
+    # customers may repeat in the sample, so compare sums per customer
+    sums = attr.groupby("customer_id")["attribution"].sum()
+    counts = raw.groupby("customer_id").size()
+    want = raw.groupby("customer_id")["m"].sum() - counts * mean_logit
+    assert np.allclose(sums.sort_index().to_numpy(), want.sort_index().to_numpy(), atol=1e-8)
