@@ -60,10 +60,11 @@ class Walks:
         for step in range(steps):
             seen[step] = padded[rows, at]
             at = np.minimum(at + _top_bits(seen[step] * self._odd[step % 1024]), length)
-        places = (self._places * steps).astype(np.int64)
+        places = (self._places * 0.8 * steps).astype(np.int64)  # few walks have ended there
         sampled = seen[places, :, np.arange(WALKS)[:, None, None]]  # (WALKS, KEYS, PLACES, n)
         mixed = (sampled * self._mix[..., None]) ^ (sampled >> np.uint64(31))
         keys = mixed.sum(axis=2, dtype=np.uint64) + np.arange(WALKS * KEYS, dtype=np.uint64).reshape(WALKS, KEYS, 1)
+        keys[(sampled == 0).any(axis=2)] = 0  # no key: past the end, all walks agree
         return keys.reshape(WALKS * KEYS, n).T
 
 
@@ -86,13 +87,15 @@ class LeakFinder:
     """Finds benchmark items in texts.
 
     Each item is cut in one seed more than it may have edits, so one seed survives in any match:
-    seeds tell where item-sized windows are worth embedding. The keys of those windows are looked
+    seeds, and enough words of the item around them, tell where item-sized windows are worth
+    embedding. Neither test loses a match. The keys of those windows are looked
     up among the keys of all items, and an exact edit distance decides.
     """
 
     def __init__(self, items: list[tuple[int, str]]):
         hashed = [(key, _word_hashes(text)) for key, text in items]
         self._items = [(key, h) for key, h in hashed if len(h) >= LEAST_WORDS]
+        self._vocabularies = [frozenset(h.tolist()) for _, h in self._items]
         self._walks = Walks()
         seeds: dict[int, list[tuple[int, int, int]]] = {}
         keys = []
@@ -101,15 +104,22 @@ class LeakFinder:
             by_length.setdefault(len(h), []).append(i)
             cuts = np.linspace(0, len(h), int(len(h) * EDITED) + 2).astype(int)
             for a, b in zip(cuts[:-1], cuts[1:]):
-                seeds.setdefault(b - a, []).append((int(run_hashes(h[a:b], b - a)[0]), len(h), a))
+                seeds.setdefault(b - a, []).append((int(run_hashes(h[a:b], b - a)[0]), i, a))
         for length, own in by_length.items():
             found = self._walks.keys(np.stack([self._items[i][1] for i in own]))
-            keys += [(int(k), i) for i, row in zip(own, found) for k in row]
+            keys += [(int(k), i) for i, row in zip(own, found) for k in row if k]
         self._keys = np.array(sorted(keys), np.dtype("u8,i8")) if keys else np.zeros(0, np.dtype("u8,i8"))
         self._seeds = {n: np.unique(np.array(s, np.dtype("u8,i8,i8"))) for n, s in seeds.items()}
         self._filters = {n: np.bincount((s["f0"] & np.uint64(0xFFFF)).astype(np.int64), minlength=1 << 16) > 0
                          for n, s in self._seeds.items()}
 
+    def _enough(self, i: int, text: np.ndarray, start: int) -> bool:
+        """Whether the words around a window include as many of item ``i`` as a match keeps."""
+        length = len(self._items[i][1])
+        spare = int(length * EDITED)
+        around = text[max(0, start - spare): start + length + spare].tolist()
+        return sum(map(self._vocabularies[i].__contains__, around)) >= length - spare
+
     def _windows(self, text: np.ndarray) -> dict[int, np.ndarray]:
         """Starts of the windows to embed, for each window length."""
         found: dict[int, list[np.ndarray]] = {}
@@ -118,9 +128,11 @@ class LeakFinder:
             at = np.flatnonzero(self._filters[n][(runs & np.uint64(0xFFFF)).astype(np.int64)])
             low, high = (np.searchsorted(seeds["f0"], runs[at], side) for side in ("left", "right"))
             for position, a, b in zip(at[low < high], low[low < high], high[low < high]):
-                for _, length, offset in seeds[a:b].tolist():
+                for _, i, offset in seeds[a:b].tolist():
+                    length, start = len(self._items[i][1]), int(position) - offset
                     spare = int(length * EDITED)
-                    found.setdefault(length, []).append(np.arange(position - offset - spare, position - offset + spare + 1))
+                    if self._enough(i, text, start):
+                        found.setdefault(length, []).append(np.arange(start - spare, start + spare + 1))
         return {length: np.unique(np.concatenate(s)) for length, s in found.items()}
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
@@ -142,8 +154,11 @@ class LeakFinder:
             if start < checked.get(i, -len(item)):
                 continue  # inside the stretch that was just compared
             spare = int(len(item) * EDITED)
+            if not self._enough(i, hashes, start):
+                continue
             a, b = max(0, start - spare), min(len(hashes), start + 2 * len(item) + spare)
             edits, first, end = closest_passage(item, hashes[a:b])
+            checked[i] = start + len(item)
             if edits <= spare:
                 leaks.append((key, a + first, end - first, edits))
                 checked[i] = a + end
