@@ -15,4 +15,4 @@ Subpackages:
 * ``streaming`` - Structured Streaming jobs: request scoring, event ingest, feature refresh.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

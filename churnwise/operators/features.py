@@ -43,7 +43,8 @@ def _midnight(day: dt.date, minus_days: int = 0) -> dt.datetime:
 
 
 def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A literal instant; as text, because a datetime would be read in the driver's time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _window_start(day: dt.date, days_before: int, exact_days: bool) -> dt.datetime:

@@ -23,8 +23,10 @@ def read_json_report(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV export with one header line per file; nulls stay empty fields."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    """Overwrite a CSV export with one header line per file; nulls stay empty fields and white
+    space around values stays."""
+    (df.write.mode("overwrite").option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -47,8 +49,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed versions of a versioned table (folders ``v<number>`` holding ``_SUCCESS``)."""
+def list_versions(spark: SparkSession, root: str, committed: bool = True) -> list[int]:
+    """Versions of a versioned table (folders ``v<number>``); a committed one holds ``_SUCCESS``."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -56,7 +58,7 @@ def list_versions(spark: SparkSession, root: str) -> list[int]:
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(st.getPath().suffix("/_SUCCESS")):
+            if not committed or fs.exists(st.getPath().suffix("/_SUCCESS")):
                 out.append(int(name[1:]))
     return sorted(out)
 
@@ -69,8 +71,10 @@ def read_current_version(spark: SparkSession, root: str, schema: T.StructType) -
 
 
 def write_new_version(spark: SparkSession, df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version; it becomes current once the write has committed."""
-    versions = list_versions(spark, root)
+    """Write ``df`` as the next version; it becomes current once the write has committed.
+
+    Numbers of failed writes aren't used again, so a write after one succeeds."""
+    versions = list_versions(spark, root, committed=False)
     nxt = (versions[-1] + 1) if versions else 1
     path = f"{root}/v{nxt:08d}"
     df.write.mode("errorifexists").parquet(path)

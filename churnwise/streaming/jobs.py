@@ -34,8 +34,6 @@ from churnwise.sources.tables import declared_schema, read_table
 from churnwise.streaming.sources import stream_table
 from churnwise.sources.local import small_frame
 
-REQUEST_DEDUP_WINDOW = "7 days"
-
 
 def _run(query) -> None:
     query.awaitTermination()
@@ -44,13 +42,14 @@ def _run(query) -> None:
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score scoring requests as they arrive; returns the accumulated scores."""
+    """Score scoring requests as they arrive; returns the accumulated scores.
+
+    The ids of all requests stay in the stream's state, so a request is scored once however late
+    it or its copies arrive.
+    """
     from churnwise.plans import models as pm
     root = job_dir(spark, data_dir, "streams", "score_stream")
-    src = (stream_table(spark, data_dir, "scoring_requests")
-           .withColumn("_t", F.col("received_at").cast("timestamp"))
-           .withWatermark("_t", REQUEST_DEDUP_WINDOW)
-           .dropDuplicatesWithinWatermark(["request_id"]).drop("_t"))
+    src = stream_table(spark, data_dir, "scoring_requests").dropDuplicates(["request_id"])
     checked = validate_requests(src)
     accepted = checked.where(F.col("status") == "accepted")
     churn = pm.score_churn(pm.saved_model(spark, data_dir, "churn"), accepted, accepted.columns)
