@@ -12,9 +12,9 @@ _IN_WORD[[0x20, *range(0x09, 0x0E)]] = False  # space, tab, line feed, vertical
 
 
 @lru_cache(maxsize=4)
-def _powers(n: int) -> np.ndarray:
+def _powers(n: int, base: int = _MULTIPLIERS[0]) -> np.ndarray:
     with np.errstate(over="ignore"):
-        return np.cumprod(np.full(n, _MULTIPLIERS[0], np.uint64))
+        return np.cumprod(np.full(n, base, np.uint64))
 
 
 def words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,3 +54,26 @@ def run_hashes(items: np.ndarray, length: int) -> np.ndarray:
         runs = _joined(runs[:-step], runs[step:])
         size += step
     return runs
+
+
+_BYTES = _joined(np.arange(256, dtype=np.uint64), np.arange(1, 257, dtype=np.uint64))
+
+
+def string_hashes(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
+    """For each of ``lengths``, the hash of each string of that many bytes; number i starts at byte i.
+
+    Sums of bytes times powers of an odd base, modulo 2**64, are built once. The difference of two
+    sums is the hash of the string between them, shifted back by the inverse power of its start.
+    """
+    size = 1 << len(data).bit_length()
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * _powers(size)[: len(data)], out=sums[1:])
+    back, found = _powers(size, pow(_MULTIPLIERS[0], -1, 1 << 64)), []
+    for length in lengths:
+        h = sums[length:] - sums[: max(0, len(sums) - length)]
+        h *= back[: len(h)]
+        h ^= h >> np.uint64(32)
+        h *= np.uint64(_MULTIPLIERS[1])
+        h ^= h >> np.uint64(29)
+        found.append(h)
+    return found

@@ -60,7 +60,7 @@ def _signed(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view(np.int64))
 
 
-def _first_owner(rows: DataFrame, key: str) -> DataFrame:
+def first_owner(rows: DataFrame, key: str) -> DataFrame:
     """The keys that several documents have, with the smallest of their ids."""
     return (rows.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last"))
             .where("first < last").select(key, "first"))
@@ -102,7 +102,7 @@ def remove_repeated_passages(docs: DataFrame, work: Workspace, window: int = 50)
 
     rows = texts.mapInArrow(find_anchors, "anchor bigint, id bigint, digest bigint, whole boolean")
     copied = F.max(F.col("whole") & (F.col("first") < F.col("id"))).alias("copied")
-    shared = work.store(rows.join(_first_owner(rows, "anchor"), "anchor").groupBy("id", "digest")
+    shared = work.store(rows.join(first_owner(rows, "anchor"), "anchor").groupBy("id", "digest")
                         .agg(copied, F.collect_list("anchor").alias("anchors")), "anchors")
 
     def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +120,7 @@ def remove_repeated_passages(docs: DataFrame, work: Workspace, window: int = 50)
 
     rows = work.store(texts.drop("doc_id").join(shared.where("not copied"), ["id", "digest"]).mapInArrow(
         find_windows, "passage bigint, id bigint, digest bigint, start int"), "windows")
-    repeated = (rows.join(_first_owner(rows, "passage"), "passage").where("first < id")
+    repeated = (rows.join(first_owner(rows, "passage"), "passage").where("first < id")
                 .groupBy("id", "digest").agg(F.collect_list("start").alias("starts")))
     copies = shared.where("copied").select("id", "digest", F.array(F.lit(-1)).alias("starts"))
     repeated = work.store(repeated.unionByName(copies), "repeated")

@@ -3,21 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.hashing import run_hashes
-from churnwise.llm.substring_dedup import covered
+from churnwise.llm.hashing import run_hashes, string_hashes
+from churnwise.llm.substring_dedup import covered, first_owner
 from churnwise.llm.workspace import Workspace
 
-_NO_ID = (1 << 63) - 1  # documents without a doc_id count as the last
-STRETCHES = "anchor bigint, stretch bigint, id bigint, digest bigint, start int, n int"
+#: Bytes of a text that are hashed at a time, so that the arrays stay in the processor's cache.
+BLOCK = 1 << 16
 CLEANED = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
 
 
+class Stretches(NamedTuple):
+    """The strings of a text, one from each position, cut into stretches of neighbours."""
+
+    strings: np.ndarray  # hash of each string
+    anchors: np.ndarray  # for each stretch: the anchor that its strings share
+    whole: np.ndarray  # a hash of all its bytes
+    starts: np.ndarray
+    sizes: np.ndarray  # number of strings
+
+    def positions(self, chosen: np.ndarray) -> np.ndarray:
+        """Starts of all strings of the chosen stretches."""
+        sizes = self.sizes[chosen]
+        return np.arange(sizes.sum()) + np.repeat(self.starts[chosen] - np.cumsum(sizes) + sizes, sizes)
+
+
 def _least(values: np.ndarray, width: int) -> np.ndarray:
     """Least of each ``width`` consecutive values."""
     size = 1
@@ -28,37 +44,63 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def stretches(data: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """Cut the strings of ``length`` bytes of a text, one from each position, into stretches.
+def stretches(text: bytes, length: int) -> Stretches:
+    """Cut the strings of ``length`` bytes of a text into stretches.
 
     The anchor of a string is the least hash of the grams inside it. Neighbours with the same anchor
-    are a stretch, of ``length - gram + 1`` strings at most. As anchors depend on the content only, equal strings
-    have equal anchors, and repeated text falls into the same stretches but for its ends. Returns
-    the anchor of each stretch, a hash of all its bytes, its start and its number of strings.
+    are a stretch, of ``length - gram + 1`` strings at most. As anchors depend on the content only,
+    equal strings have equal anchors, and repeated text falls into the same stretches but for its ends.
     """
-    points = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
-    gram = max(1, length * 2 // 5)
-    if len(points) < length:
-        none = np.zeros(0, np.uint64)
-        return none, none, none.astype(np.int64), none.astype(np.int64)
-    anchors = _least(run_hashes(points, gram), length - gram + 1)
-    whole = run_hashes(points, length)
-    starts = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1])
-    sizes = np.diff(np.append(starts, len(anchors)))
+    data, gram = np.frombuffer(text, np.uint8), max(1, length * 2 // 5)
     most = length - gram + 1
-    if sizes.max() > most:  # text that repeats itself at once keeps its anchor for long
+    strings, anchors = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+    for at in range(0, len(data) - length + 1, BLOCK):
+        grams, own = string_hashes(data[at: at + BLOCK + length - 1], gram, length)
+        strings.append(own)
+        anchors.append(_least(grams, most))
+    strings, anchors = np.concatenate(strings), np.concatenate(anchors)
+    starts = np.flatnonzero(np.append(len(anchors) > 0, anchors[1:] != anchors[:-1])[: len(anchors)])
+    sizes = np.diff(np.append(starts, len(anchors)))
+    if len(sizes) and sizes.max() > most:  # text that repeats itself at once keeps its anchor for long
         pieces = -(-sizes // most)
         nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         ends = np.repeat(starts + sizes, pieces)
         starts = np.repeat(starts, pieces) + nth * most
         sizes = np.minimum(most, ends - starts)
     # The first and the last string of a stretch overlap, so together they hold all its bytes.
-    joined = run_hashes(np.stack([whole[starts], whole[starts + sizes - 1], sizes.astype(np.uint64)]), 3)[0]
-    return anchors[starts], joined, starts, sizes
+    ends = np.stack([strings[starts], strings[starts + sizes - 1], sizes.astype(np.uint64)])
+    return Stretches(strings, anchors[starts], run_hashes(ends, 3)[0], starts, sizes)
+
+
+def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Positions of the values that are among ``wanted``; most others are told by their last bits."""
+    if not len(wanted):
+        return np.zeros(0, np.int64)
+    low, seen = np.uint64(0xFFFF), np.zeros(1 << 16, bool)
+    seen[wanted & low] = True
+    at = np.flatnonzero(seen[values & low])
+    return at[np.isin(values[at], wanted)]
 
 
-def _batch(columns: list, names: list[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+def _repeated_inside(strings: np.ndarray) -> np.ndarray:
+    """Starts of the strings that the same text has before."""
+    ordered = np.sort(strings)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(twice):
+        return np.zeros(0, np.int64)
+    at = _among(strings, twice)
+    again = np.ones(len(at), bool)
+    again[np.unique(strings[at], return_index=True)[1]] = False
+    return at[again]
+
+
+def _rows(key: int, **hashes: np.ndarray) -> pa.RecordBatch:
+    n = len(next(iter(hashes.values())))
+    return pa.RecordBatch.from_pydict({k: pa.array(v.view(np.int64)) for k, v in hashes.items()} | {"id": pa.array(np.full(n, key))})
+
+
+def _hashes(found: pa.Scalar) -> np.ndarray:
+    return found.values.to_numpy().view(np.uint64) if found.is_valid else np.zeros(0, np.uint64)
 
 
 def remove_repeated_strings(docs: DataFrame, work: Workspace, length: int = 100) -> DataFrame:
@@ -68,72 +110,70 @@ def remove_repeated_strings(docs: DataFrame, work: Workspace, length: int = 100)
     as UTF-8 bytes within documents and judged on the texts as given. Returns doc_id, n_bytes, n_removed,
     n_spans (runs of removed bytes) and kept, the bytes that stay, which may cut a character.
 
-    Texts are cut in stretches at places that depend on the content. Stretches whose anchor occurs
-    once can't repeat and go no further. Of equal stretches all but the first are removed. What is
-    left are different stretches with a common anchor, mostly at the ends of repeated text: only there
-    single strings are compared. Every step finds the first owner of a key by a minimum, which is
-    combined before the shuffle, so text in a third of all documents builds no large group.
+    Texts are cut in stretches at places that depend on the content. Stretches whose anchor only one
+    document has can't repeat elsewhere and go no further. Of equal stretches all but those of the
+    first document are removed. What is left are different stretches with a common anchor, mostly
+    at the ends of repeated text: only there single strings are compared. Every step finds the first
+    owner of a hash by a minimum, which is combined before the shuffle, so text in a third of all
+    documents builds no large group. Repeats inside a text are found where the text is.
 
-    Null and empty texts have no bytes. Rows without a doc_id count as the last; rows with the same
-    doc_id follow each other in the order of a hash of their texts, and identical rows are one document.
+    Null and empty texts have no bytes. Rows with the same doc_id are not compared with each other.
+    Rows without a doc_id come last, in the order of a hash of their texts.
     """
-    texts = docs.select(
-        F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("id")).withColumn("digest", F.xxhash64("text"))
-    place = F.struct("id", "digest", "start")
+    last = F.shiftright(F.xxhash64("text"), 2).bitwiseAND((1 << 61) - 1) + F.lit((1 << 63) - (1 << 61))
+    texts = (docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+             .withColumn("id", F.coalesce("doc_id", last)))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, key, digest in zip(batch["text"], batch["id"].to_pylist(), batch["digest"].to_pylist()):
-                anchors, joined, starts, sizes = stretches(text.as_py().encode(), length)
-                if len(anchors):
-                    yield _batch([anchors.view(np.int64), joined.view(np.int64), np.full(len(anchors), key),
-                                  np.full(len(anchors), digest), starts.astype(np.int32), sizes.astype(np.int32)],
-                                 ["anchor", "stretch", "id", "digest", "start", "n"])
-
-    rows = texts.drop("doc_id").mapInArrow(cut, STRETCHES)
-    common = rows.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
-    rows = work.store(rows.join(common, "anchor"), "stretches")
-
-    first = work.store(rows.groupBy("anchor", "stretch").agg(F.min(F.struct("id", "digest", "start", "n")).alias("first")), "firsts")
-    repeated = (rows.join(first.select("stretch", "anchor", F.struct("first.id", "first.digest", "first.start").alias("first")),
-                          ["anchor", "stretch"]).where(place > F.col("first")).select("id", "digest", "start", "n"))
-    several = first.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    unsure = (first.join(several, "anchor").select("first.*").groupBy("id", "digest")
-              .agg(F.collect_list(F.struct("start", "n")).alias("parts")))
-
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for text, key in zip(batch["text"], batch["id"].to_pylist()):
+                yield _rows(key, anchor=np.unique(stretches(text.as_py().encode(), length).anchors))
+
+    def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, key in zip(batch["text"], batch["id"].to_pylist()):
+                cut = stretches(text.as_py().encode(), length)
+                yield _rows(key, anchor=cut.anchors, stretch=cut.whole)
+
+    common = first_owner(texts.mapInArrow(find_anchors, "anchor bigint, id bigint"), "anchor").select("anchor")
+    rows = work.store(texts.mapInArrow(find_stretches, "anchor bigint, stretch bigint, id bigint").join(common, "anchor"), "stretches")
+
+    kinds = rows.groupBy("anchor", "stretch").agg(F.min("id").alias("first"))
+    several = kinds.groupBy("anchor").agg((F.count("*") > 1).alias("several"))
+    judged = rows.join(kinds.join(several, "anchor"), ["anchor", "stretch"])
+    later = F.col("id") > F.col("first")
+    judged = work.store(judged.where(later | F.col("several")).groupBy("id").agg(
+        F.collect_set(F.when(later, F.col("stretch"))).alias("repeated"),
+        F.collect_set(F.when(~later, F.col("stretch"))).alias("unsure")), "judged")
+    work.discard("stretches")
+
+    def find_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, key, digest, parts in zip(*(batch[c] for c in ("text", "id", "digest", "parts"))):
-                points = np.frombuffer(text.as_py().encode(), np.uint8).astype(np.uint64) + np.uint64(1)
-                starts = np.concatenate([np.arange(p["start"], p["start"] + p["n"]) for p in parts.as_py()])
-                yield _batch([run_hashes(points, length)[starts].view(np.int64), np.full(len(starts), key.as_py()),
-                              np.full(len(starts), digest.as_py()), starts.astype(np.int32)],
-                             ["string", "id", "digest", "start"])
-
-    strings = work.store(texts.drop("doc_id").join(unsure, ["id", "digest"]).mapInArrow(
-        single, "string bigint, id bigint, digest bigint, start int"), "strings")
-    owners = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    repeated = repeated.unionByName(strings.join(owners, "string").where(place > F.col("first"))
-                                    .select("id", "digest", "start", F.lit(1).alias("n")))
-    repeated = work.store(repeated.groupBy("id", "digest").agg(F.collect_list(F.struct("start", "n")).alias("parts")), "repeated")
-    for name in ("stretches", "firsts", "strings"):
-        work.discard(name)
+            for text, key, unsure in zip(batch["text"], batch["id"].to_pylist(), batch["unsure"]):
+                cut = stretches(text.as_py().encode(), length)
+                yield _rows(key, string=cut.strings[cut.positions(_among(cut.whole, _hashes(unsure)))])
+
+    strings = work.store(texts.join(judged.where(F.size("unsure") > 0), "id").select("text", "id", "unsure")
+                         .mapInArrow(find_strings, "string bigint, id bigint"), "strings")
+    repeated = work.store(strings.join(first_owner(strings, "string"), "string").where(later)
+                          .groupBy("id").agg(F.collect_set("string").alias("strings")), "repeated")
+    work.discard("strings")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, parts in zip(batch["text"], batch["parts"]):
+            for text, whole, single in zip(batch["text"], batch["repeated"], batch["strings"]):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
-                gone = np.zeros(len(data), bool)
-                if parts.is_valid:
-                    starts, sizes = (parts.values.field(i).to_numpy() for i in (0, 1))
-                    gone = covered(starts, sizes + length - 1, len(data))
+                cut = stretches(data.tobytes(), length)
+                at = _among(cut.whole, _hashes(whole))
+                ones = np.concatenate([_among(cut.strings, _hashes(single)), _repeated_inside(cut.strings)])
+                gone = covered(np.concatenate([cut.starts[at], ones]),
+                               np.concatenate([cut.sizes[at], np.ones(len(ones), np.int64)]) + length - 1, len(data))
                 spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + bool(len(gone) and gone[0])
                 out.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
             if out:
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], *map(pa.array, zip(*out))],
-                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, zip(*out))],
+                                                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(repeated, ["id", "digest"], "left").select("doc_id", "text", "parts").mapInArrow(remove, CLEANED)
+    found = judged.select("id", "repeated").join(repeated, "id", "full")
+    return texts.join(found, "id", "left").select("doc_id", "text", "repeated", "strings").mapInArrow(remove, CLEANED)

@@ -35,6 +35,7 @@ def test_removed_bytes_are_those_of_all_strings(spark, length):
     passages = ["".join(rng.choices("ab é", k=rng.randrange(1, 3 * length))) for _ in range(10)]
     rows = [(i, "".join(rng.choice(passages) + rng.choice("xyz") for _ in range(rng.randrange(1, 6)))) for i in range(-9, 40)]
     rows += [(100, rows[3][1]), (101, ""), (102, None), (103, "ab" * 900), (104, "ba" * 700), (105, "z" * 999), (None, rows[4][1])]
+    rows += [(200 + n, f"{n} " + f"w{n}er. " * (length // 6 + n) + "end") for n in range(1, 12)]  # short periods, few turns
     got = remove_repeated_strings(_docs(spark, rows), Workspace(spark, "t"), length).collect()
     assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == sorted(
         (str(r[0]), *r[1:]) for r in _remove(rows, length))
