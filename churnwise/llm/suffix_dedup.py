@@ -16,6 +16,8 @@ from churnwise.llm.workspace import Workspace
 
 #: Bytes of a text that are hashed at a time, so that the arrays stay in the processor's cache.
 BLOCK = 1 << 16
+#: Rows after which a task hands on what it found.
+BATCH_ROWS = 1 << 17
 CLEANED = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
 
 
@@ -94,9 +96,23 @@ def _repeated_inside(strings: np.ndarray) -> np.ndarray:
     return at[again]
 
 
-def _rows(key: int, **hashes: np.ndarray) -> pa.RecordBatch:
-    n = len(next(iter(hashes.values())))
-    return pa.RecordBatch.from_pydict({k: pa.array(v.view(np.int64)) for k, v in hashes.items()} | {"id": pa.array(np.full(n, key))})
+def _rows(found: Iterator[tuple], *names: str) -> Iterator[pa.RecordBatch]:
+    """Rows of the hashes found in each text, after its id; many short texts share a batch."""
+    held, n = [], 0
+    for key, *hashes in found:
+        held.append([*(h.view(np.int64) for h in hashes), np.full(len(hashes[0]), key)])
+        n += len(hashes[0])
+        if n >= BATCH_ROWS:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names=[*names, "id"])
+            held, n = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names=[*names, "id"])
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    for batch in batches:
+        for text, key in zip(batch["text"], batch["id"].to_pylist()):
+            yield key, text.as_py().encode()
 
 
 def _hashes(found: pa.Scalar) -> np.ndarray:
@@ -125,15 +141,11 @@ def remove_repeated_strings(docs: DataFrame, work: Workspace, length: int = 100)
              .withColumn("id", F.coalesce("doc_id", last)))
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, key in zip(batch["text"], batch["id"].to_pylist()):
-                yield _rows(key, anchor=np.unique(stretches(text.as_py().encode(), length).anchors))
+        return _rows(((key, np.unique(stretches(text, length).anchors)) for key, text in _texts(batches)), "anchor")
 
     def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, key in zip(batch["text"], batch["id"].to_pylist()):
-                cut = stretches(text.as_py().encode(), length)
-                yield _rows(key, anchor=cut.anchors, stretch=cut.whole)
+        cuts = ((key, stretches(text, length)) for key, text in _texts(batches))
+        return _rows(((key, cut.anchors, cut.whole) for key, cut in cuts), "anchor", "stretch")
 
     common = first_owner(texts.mapInArrow(find_anchors, "anchor bigint, id bigint"), "anchor").select("anchor")
     rows = work.store(texts.mapInArrow(find_stretches, "anchor bigint, stretch bigint, id bigint").join(common, "anchor"), "stretches")
@@ -148,10 +160,12 @@ def remove_repeated_strings(docs: DataFrame, work: Workspace, length: int = 100)
     work.discard("stretches")
 
     def find_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, key, unsure in zip(batch["text"], batch["id"].to_pylist(), batch["unsure"]):
-                cut = stretches(text.as_py().encode(), length)
-                yield _rows(key, string=cut.strings[cut.positions(_among(cut.whole, _hashes(unsure)))])
+        def found():
+            for batch in batches:
+                for text, key, unsure in zip(batch["text"], batch["id"].to_pylist(), batch["unsure"]):
+                    cut = stretches(text.as_py().encode(), length)
+                    yield key, cut.strings[cut.positions(_among(cut.whole, _hashes(unsure)))]
+        return _rows(found(), "string")
 
     strings = work.store(texts.join(judged.where(F.size("unsure") > 0), "id").select("text", "id", "unsure")
                          .mapInArrow(find_strings, "string bigint, id bigint"), "strings")
