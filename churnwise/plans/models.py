@@ -50,7 +50,8 @@ def random_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Rows per partition of the cached training set: iterative fits run several stages per round,
-# so small inputs gain from few partitions and large ones still spread over the cluster.
+# so small inputs gain from few partitions and large ones still spread over the cluster. Only the
+# data decides, so the same rows give the same models on any cluster.
 TRAIN_ROWS_PER_PARTITION = 50_000
 
 
@@ -65,9 +66,7 @@ class _Task:
         encoded = model.transform(self.split.withColumn("label", F.col(label).cast("double")))
         encoded = encoded.select("customer_id", "split", "label", "features", "plan", "region")
         n_rows = self.split.count()
-        spark = split.sparkSession
-        parts = max(2, min(spark.sparkContext.defaultParallelism,
-                           -(-n_rows // TRAIN_ROWS_PER_PARTITION)))
+        parts = max(2, -(-n_rows // TRAIN_ROWS_PER_PARTITION))
         self.train = (encoded.where(F.col("split") == "train").drop("split")
                       .repartition(parts).persist())
         self.test = self.split.where(F.col("split") == "test").withColumn(

@@ -210,15 +210,15 @@ def test_tree_shap_matches_brute_force_shapley():
             assert phi[r, j] == pytest.approx(total, abs=1e-12)
 
 
-@pytest.mark.parametrize("accuracy,limit", [(50, 0), (10_000, 0), (10_000, None)])
-def test_exact_quantiles_match_numpy_with_ties(spark, accuracy, limit):
+@pytest.mark.parametrize("accuracy", [30, 50, 1000, 10_000])
+def test_exact_quantiles_match_numpy_with_ties(spark, accuracy):
     rng = np.random.default_rng(11)
     a = np.round(rng.exponential(3.0, 5000), 1)          # many ties
     b = rng.normal(size=37)                               # small feature
     rows = [("a", float(v)) for v in a] + [("b", float(v)) for v in b]
     df = spark.createDataFrame(rows, "feature string, value double").repartition(5)
     out = mon.exact_quantiles(df, mon.feature_frame(spark, ["a", "b", "empty"]),
-                              mon.DECILES, accuracy, in_task_limit=limit).collect()
+                              mon.DECILES, accuracy).collect()
     got = {(r.feature, r.probability): r.value for r in out}
     for name, v in [("a", a), ("b", b)]:
         for p in mon.DECILES:
@@ -233,10 +233,25 @@ def test_key_flag_with_a_hot_key_matches_a_plain_join(spark):
             for i in range(3000)]
     df = spark.createDataFrame(rows, "id bigint, customer_id bigint")
     keys = spark.createDataFrame([(k,) for k in list(range(20)) + [17]], "customer_id bigint")
-    assert 17 in hot_keys(df, "customer_id")
-    got = sorted((r.id, r.flag) for r in with_key_flag(df, keys, "customer_id", "flag", F.col("id")).collect())
+    hot = hot_keys(df, "customer_id", rows_per_task=300)
+    assert [tuple(r) for r in hot.collect()] == [(17, 4)]
     known = set(range(20))
-    assert got == sorted((i, c is not None and c in known) for i, c in rows)
+    for given in (hot, None):
+        flagged = with_key_flag(df, keys, "customer_id", "flag", F.col("id"), hot=given)
+        assert sorted((r.id, r.flag) for r in flagged.collect()) == sorted((i, c is not None and c in known) for i, c in rows)
+
+
+def test_experiments_without_counted_rows_are_kept(spark):
+    from churnwise.operators import experiments as ab
+    rows = [("held", "holdout", 1), ("open", "control", None), ("run", "control", 1), ("run", "treatment", 0)]
+    df = spark.createDataFrame(rows, "experiment_id string, variant string, converted int")
+    found = {r.experiment_id: r for r in ab.experiment_analysis(df).collect()}
+    assert set(found) == {"held", "open", "run"}
+    assert (found["run"].control_n, found["run"].treatment_n) == (1, 1)
+    for name in ("held", "open"):
+        assert (found[name].control_n, found[name].control_rate, found[name].significant) == (0, None, False)
+        assert found[name].recommendation == ab.HOLD
+    assert {r.experiment_id for r in ab.sample_size_plan(df).collect()} == set(found)
 
 
 def test_schema_mismatch_is_refused_not_cast(spark, tmp_path):
