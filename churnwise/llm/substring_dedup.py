@@ -76,7 +76,8 @@ def remove_repeated_passages(docs: DataFrame, work: Workspace, window: int = 50)
     Anchors that several documents share show where to look; only the windows around those are
     hashed, and each is compared with the first document that has it. No pairs are built: a
     passage in a third of all documents is one row for each of them, combined before the shuffle.
-    A copy of a whole earlier text is found by one hash and needs no windows.
+    A copy of a whole earlier text is found by one hash and needs no windows; texts shorter than a
+    passage stay whole.
 
     Null and empty texts have no words. Rows without a doc_id count as the last; rows with the same
     doc_id are not compared with each other. Other columns are ignored.
@@ -91,8 +92,10 @@ def remove_repeated_passages(docs: DataFrame, work: Workspace, window: int = 50)
             ids, digests, found = batch["id"].to_numpy(), batch["digest"].to_numpy(), []
             for text in batch["text"]:
                 hashes = words(text.as_py().encode())[2]
-                own = np.unique(anchors.of(hashes)[1])
-                found.append(np.append(own, run_hashes(hashes, len(hashes))) if len(own) else own)
+                if len(hashes) < window:  # holds no passage, so even a copy loses nothing
+                    found.append(hashes[:0])
+                else:
+                    found.append(np.append(np.unique(anchors.of(hashes)[1]), run_hashes(hashes, len(hashes))))
             sizes = [len(f) for f in found]
             whole = np.zeros(sum(sizes), bool)
             whole[[end - 1 for end, size in zip(np.cumsum(sizes), sizes) if size]] = True

@@ -111,6 +111,7 @@ def test_removed_words_are_those_of_all_windows(spark, window):
             for i in range(-20, 60)]
     rows += [(100, rows[3][1]), (101, rows[3][1].replace(" ", "\n")), (101, rows[3][1]), (None, rows[5][1]), (None, None),
              (102, ""), (103, None), (104, "é " * 3000), (105, "é " * 2000), (104, "é " * 3000)]
+    rows += [(key, " ".join(f"s{i}" for i in range(n))) for n in (30, 49, 50) for key in (200 + n, 300 + n)]  # copies around a window's size
     got = remove_repeated_passages(_docs(spark, rows), Workspace(spark, "t"), window).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, _remove(rows, window)))
     assert remove_repeated_passages(_docs(spark, rows).limit(0), Workspace(spark, "t")).count() == 0
