@@ -15,7 +15,7 @@ ROUNDS = 10  # even, so that both halves are back in their places
 
 MAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 CLOUD_KEY = r"(?:AKIA|ASIA)[0-9A-Z]{16}"
-HEX_SECRET = r"[0-9a-f]{32,64}"
+HEX_SECRET = r"[0-9A-Fa-f]{32,64}"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 DATE = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}|\d{3}[.-]\d{3}[.-]\d{4}"
@@ -147,13 +147,19 @@ def _digest(key: str, value: Column, length: Column | int) -> Column:
     return F.left(F.sha2(F.concat_ws(":", F.lit(key), value), 256), F.lit(length) if isinstance(length, int) else length)
 
 
+def _secret(key: str, value: Column) -> Column:
+    """Upper case if the value is; the same secret in another case has the same digits."""
+    digest = _digest(key, F.lower(value), F.length(value))
+    return F.when(value == F.upper(value), F.upper(digest)).otherwise(digest)
+
+
 def pseudonym(key: str, value: Column) -> Column:
     """The pseudonym of a value that ``PERSONAL`` matched; values that fail their check stay."""
     dates = [(pattern, lambda v, f=form: _date(key, v, f)) for pattern, form in _DATE_FORMATS.items()]
     rules = [
         (MAIL, lambda v: F.concat(F.lit("u"), _digest(key, F.lower(v), 12), F.lit("@"), F.split(v, "@")[1])),
         (CLOUD_KEY, lambda v: F.concat(F.left(v, F.lit(4)), F.upper(_digest(key, v, 16)))),
-        (HEX_SECRET + r"(?<=[a-f].{0,63})", lambda v: _digest(key, v, F.length(v))),
+        (HEX_SECRET + r"(?<=[A-Fa-f].{0,63})", lambda v: _secret(key, v)),
         (ADDRESS, lambda v: _address(key, v)), *dates, (SOCIAL, lambda v: _social(key, v)),
         (CARD, lambda v: _card(key, v)), (PHONE, lambda v: _phone(key, v))]
     out = None
@@ -166,7 +172,7 @@ def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``column`` replaced by pseudonyms under ``key``.
 
     Mail addresses, IPv4 addresses, dates, phone, social security and card numbers, cloud keys and
-    long hexadecimal secrets are replaced. All rows and columns stay, in one pass without a
+    long hexadecimal secrets in either case are replaced. All rows and columns stay, in one pass without a
     shuffle; null and empty texts stay as they are.
     """
     text = F.col(column)
