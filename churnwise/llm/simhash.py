@@ -43,16 +43,20 @@ def simhash(text: str, shingle: int = 3) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def simhash_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and fingerprint (as a signed 64-bit integer) of each row of ``docs`` (doc_id, text)."""
+def simhash_fingerprints(docs: DataFrame, shingle: int = 3, *carried: str) -> DataFrame:
+    """doc_id and fingerprint (as a signed 64-bit integer) of each row of ``docs`` (doc_id, text).
+
+    The bigint columns ``carried`` come along.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([simhash(text.as_py(), shingle) for text in batch[1]], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(prints.view(np.int64))], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch[0], pa.array(prints.view(np.int64)), *batch.columns[2:]], names=names)
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit(""))).mapInArrow(
-        hashed, "doc_id bigint, fingerprint bigint")
+    names = ["doc_id", "fingerprint", *carried]
+    return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")), *carried).mapInArrow(
+        hashed, ", ".join(f"{name} bigint" for name in names))
 
 
 def plan_parts(sample: np.ndarray, total: int, distance: int) -> list[tuple[list[int], int]]:
@@ -166,6 +170,21 @@ def _linked(rows: np.ndarray, cuts: np.ndarray, distance: int) -> pa.RecordBatch
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate([none, *x])) for x in (a, b)], names=["a", "b"])
 
 
+def _components(prints: DataFrame, work: Workspace, distance: int) -> DataFrame:
+    """Each fingerprint once, with its component and the smallest doc_id in that (component_id)."""
+    nodes = work.store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "nodes")
+    total = nodes.count()
+    if total < 2:
+        return nodes.select("fingerprint", F.col("fingerprint").alias("component"), F.col("first").alias("component_id"))
+    sample = nodes.orderBy(F.xxhash64("fingerprint")).limit(PLAN_SAMPLE).select("fingerprint").collect()
+    parts = plan_parts(np.array([r[0] for r in sample], np.int64).view(np.uint64), total, distance)
+    components = connected_components(_links(nodes, parts, distance), work)
+    groups = nodes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint"))
+    least = groups.groupBy("component").agg(F.min("first").alias("component_id"))
+    return work.store(groups.join(least, "component").select("fingerprint", "component", "component_id"), "groups")
+
+
 def near_duplicate_groups(docs: DataFrame, work: Workspace, shingle: int = 3, distance: int = 3) -> DataFrame:
     """doc_id, fingerprint (16 hexadecimal digits) and component_id of each row of ``docs`` (doc_id, text).
 
@@ -176,17 +195,32 @@ def near_duplicate_groups(docs: DataFrame, work: Workspace, shingle: int = 3, di
     the component_id is null where no linked row has a doc_id.
     """
     prints = work.store(simhash_fingerprints(docs, shingle), "fingerprints")
-    nodes = work.store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "nodes")
-    total = nodes.count()
-    if total < 2:
-        groups = nodes.select("fingerprint", F.col("first").alias("component_id"))
-    else:
-        sample = nodes.orderBy(F.xxhash64("fingerprint")).limit(PLAN_SAMPLE).select("fingerprint").collect()
-        parts = plan_parts(np.array([r[0] for r in sample], np.int64).view(np.uint64), total, distance)
-        components = connected_components(_links(nodes, parts, distance), work)
-        groups = nodes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-            "component", F.coalesce("component", "fingerprint"))
-        least = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-        groups = work.store(groups.join(least, "component").select("fingerprint", "component_id"), "groups")
-    return prints.join(groups, "fingerprint").select(
+    return prints.join(_components(prints, work, distance), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each_group(docs: DataFrame, work: Workspace, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """Exactly one row, with all its columns, of each group of near duplicates in ``docs`` (doc_id, text, ...).
+
+    It is the row with the smallest doc_id; rows without one come last. Among rows with the same
+    doc_id, or without any, a hash of the text decides. Of rows that have both in common any one stays.
+    """
+    digest = "digest"
+    while digest in docs.columns:
+        digest += "_"
+    docs = docs.withColumn(digest, F.xxhash64("doc_id", "text"))
+    prints = work.store(simhash_fingerprints(docs, shingle, digest), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest, "copies")
+    # The first row of each fingerprint is found before the join, so many copies of a text are one row there.
+    firsts = (prints.groupBy("fingerprint", "doc_id", digest).agg(F.count("*").alias("copies"))
+              .groupBy("fingerprint").agg(F.min(row).alias("row")))
+    chosen = work.store(firsts.join(_components(prints, work, distance), "fingerprint")
+                        .groupBy("component").agg(F.min("row").alias("row")).select(f"row.{digest}", "row.copies"), "chosen")
+
+    def rows_of(some: DataFrame) -> DataFrame:
+        return docs.join(some.select(digest), digest, "left_semi")
+
+    several = chosen.where("copies > 1")
+    if several.isEmpty():  # the usual case, which reads the texts only once more
+        return rows_of(chosen).drop(digest)
+    return rows_of(chosen.where("copies = 1")).unionByName(rows_of(several).dropDuplicates([digest])).drop(digest)

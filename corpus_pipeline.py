@@ -13,7 +13,7 @@ from churnwise.llm.packing import pack_documents
 from churnwise.llm.pseudonyms import pseudonymize
 from churnwise.llm.quality import with_quality
 from churnwise.llm.queries import GOOD, SEQUENCE_END, SEQUENCE_IDS, pseudonym_key, quality_rules
-from churnwise.llm.simhash import near_duplicate_groups
+from churnwise.llm.simhash import keep_one_of_each_group
 from churnwise.llm.workspace import Workspace
 
 
@@ -24,9 +24,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest doc_id."""
-    groups = near_duplicate_groups(docs, Workspace(spark, "simhash"))
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Of each group of near duplicates, one document: that with the smallest doc_id, if any has one."""
+    return keep_one_of_each_group(docs, Workspace(spark, "simhash"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from corpus_pipeline import keep_one_of_near_duplicates
 from churnwise.llm import simhash
 from churnwise.llm.components import connected_components
 from churnwise.llm.simhash import near_duplicate_groups, plan_parts
@@ -78,6 +79,24 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, block):
     assert near_duplicate_groups(_docs(spark, rows[:1]).limit(0), Workspace(spark, "t")).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(6)
+    a, b, c, d, e, f = (" ".join("".join(rng.choices("abcdef", k=5)) for _ in range(200)) for _ in range(6))
+    groups = [[(None, a)], [(None, b), (None, b), (None, b.upper())], [(7, c), (None, c), (9, c)],
+              [(8, d), (8, d), (8, d.upper()), (10, d)], [(8, e)], [(3, f), (2, f.upper())], [(None, None), (None, "")]]
+    rows = [row for group in groups for row in group]
+    for some in (rows, [r for r in rows if r != (8, d)], groups[1], []):
+        docs = _docs(spark, some)
+        kept = keep_one_of_near_duplicates(spark, docs, "")
+        assert kept.columns == docs.columns
+        got = [(r.doc_id, r.text) for r in kept.collect()]
+        present = [g for g in ([r for r in group if r in some] for group in groups) if g]
+        assert len(got) == len(present)
+        for group in present:
+            ids = [key for key, _ in group if key is not None]
+            assert [key for key, text in got if (key, text) in group] == [min(ids, default=None)]
+
+
 @pytest.mark.parametrize("total", [10, 10**6, 10**10])
 def test_parts_always_find_pairs_within_the_distance(total):
     rng = np.random.default_rng(1)
