@@ -1,5 +1,6 @@
 """Benchmark items that leaked into documents, found within a small edit distance."""
 
+import re
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -13,8 +14,6 @@ from churnwise.llm.hashing import run_hashes, words
 
 #: An item and a passage match if at most this share of the item's words is edited.
 EDITED = 0.2
-#: Shorter items are too common to tell a leak from chance.
-LEAST_WORDS = 5
 #: Items that one pass over the documents looks for; more take more passes.
 ITEMS_PER_PASS = 20_000
 #: Random walks for each window, keys drawn from each walk, and places in a key. At an edited share of 0.2 a
@@ -22,11 +21,20 @@ ITEMS_PER_PASS = 20_000
 WALKS, KEYS, PLACES = 12, 8, 2
 
 _SEPARATORS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
+#: Characters of scripts that put no spaces between words (Thai to Tibetan, Burmese, Khmer, kana, Han), and their punctuation.
+_UNSPACED = re.compile("([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u30fa\u30fc-\u30ff\u3400-\u9fff\uf900-\ufaff"
+                       "\U00020000-\U0003ffff])|[\u3000-\u303f\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+_MAYBE_UNSPACED = re.compile("[\u0e00-\u1fff\u3000-\U0003ffff]")  # includes them all and is quicker to search
 LEAK = "array<struct<item_id:bigint,start:int,words:int,edits:int>>"
 
 
 def _word_hashes(text: str) -> np.ndarray:
-    """Hashes of the words of a text without case and punctuation."""
+    """Hashes of the words of a text without case and punctuation.
+
+    In scripts that put no spaces between words, each character counts as a word.
+    """
+    if not text.isascii() and _MAYBE_UNSPACED.search(text):
+        text = _UNSPACED.sub(r" \1 ", text)
     return words(text.lower().encode().translate(_SEPARATORS))[2]
 
 
@@ -89,12 +97,13 @@ class LeakFinder:
     Each item is cut in one seed more than it may have edits, so one seed survives in any match:
     seeds, and enough words of the item around them, tell where item-sized windows are worth
     embedding. Neither test loses a match. The keys of those windows are looked
-    up among the keys of all items, and an exact edit distance decides.
+    up among the keys of all items, and an exact edit distance decides. Items of fewer than five words
+    may have no edits, so only exact copies of them count. Items without words are never found.
     """
 
     def __init__(self, items: list[tuple[int, str]]):
         hashed = [(key, _word_hashes(text)) for key, text in items]
-        self._items = [(key, h) for key, h in hashed if len(h) >= LEAST_WORDS]
+        self._items = [(key, h) for key, h in hashed if len(h)]
         self._vocabularies = [frozenset(h.tolist()) for _, h in self._items]
         self._walks = Walks()
         seeds: dict[int, list[tuple[int, int, int]]] = {}

@@ -55,14 +55,24 @@ def test_recall_at_the_largest_allowed_distance():
     assert finder.find(" ".join(rng.choices(words, k=20000))) == []
 
 
+def test_short_items_and_scripts_without_spaces():
+    items = [(1, "Yes"), (2, "two words"), (3, "only three words"), (4, "What is 2+2?"), (5, "今天天气很好，我们去公园散步吧。"),
+             (6, "東京タワー"), (7, "วันนี้อากาศดีมาก"), (8, "?!")]
+    finder = LeakFinder(items)
+    for key, text in items[:-1]:
+        assert key in {leak[0] for leak in finder.find(f"Before it: {text} And after.")}
+    assert {leak[0] for leak in finder.find("他说今天天气真好我们去公园散步吧然后走了")} == {5}  # one character differs
+    assert finder.find("two other words, three words only. What is 2+3? 東京の塔 ?!") == []
+
+
 def test_odd_rows_and_filtering(spark):
     item = "one two three four five six seven eight nine ten"
     bench = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "too short"), (1, item), (None, "no id " * 4)], "item_id int, text string")
     rows = [(1, None), (1, ""), (2, f"so {item}. And {item.upper()}"), (None, item), (3, "too short"), (4, "one two three " * 2000)]
     docs = spark.createDataFrame([(*r, "own") for r in rows], "doc_id bigint, text string, leaks string")
     got = {(r.doc_id, r.item_id, r.start, r.edits) for r in find_leaks(docs, bench).collect()}
-    assert got == {(2, 1, 1, 0), (2, 1, 12, 0), (None, 1, 0, 0)}
+    assert got == {(2, 1, 1, 0), (2, 1, 12, 0), (None, 1, 0, 0), (3, 4, 0, 0)}
     kept = drop_leaking(docs, bench)
     assert kept.columns == docs.columns and sorted(map(str, kept.collect())) == sorted(
-        str(r) for r in docs.collect() if not (r.text or "").startswith(("so", "one two three four")))
+        str(r) for r in docs.collect() if not (r.text or "").startswith(("so", "one two three four", "too short")))
     assert find_leaks(docs.limit(0), bench).count() == find_leaks(docs, bench.limit(0)).count() == 0
