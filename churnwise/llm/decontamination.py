@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.hashing import run_hashes, words
+from churnwise.llm.workspace import Workspace
 
 #: An item and a passage match if at most this share of the item's words is edited.
 EDITED = 0.2
@@ -198,13 +198,21 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, column: str) -> DataFrame:
     """``docs`` with the leaks in ``text`` as an array in ``column``, without a shuffle.
 
     ``benchmark`` (item_id, text) is the set of queries; it is sent to the executors in blocks of a
-    fixed size, each of which reads the texts once. Every leak is a struct of item_id, start (its
+    fixed size, each of which reads the texts once. A pass is stored and its block given up before the
+    next is sent, so memory doesn't grow with the benchmark; the last pass is left to the caller. Every leak is a struct of item_id, start (its
     first word, counted without punctuation), words and edits. Null and empty texts have none.
     """
-    send = docs.sparkSession.sparkContext.broadcast
-    found = [_search(send(LeakFinder(block)))("text") for block in _item_blocks(benchmark)]
-    leaks = reduce(lambda a, b: F.concat(a, b), found) if found else F.array().cast(LEAK)
-    return docs.withColumn(column, leaks)
+    work, sent = Workspace(docs.sparkSession, "leaks"), None
+    found = docs.withColumn(column, F.array().cast(LEAK))
+    for k, block in enumerate(_item_blocks(benchmark)):
+        if sent:
+            found = work.store(found, f"pass-{k}")
+            sent.destroy()
+            if k > 1:
+                work.discard(f"pass-{k - 1}")
+        sent = docs.sparkSession.sparkContext.broadcast(LeakFinder(block))
+        found = found.withColumn(column, F.concat(column, _search(sent)("text")))
+    return found
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from churnwise.llm import decontamination
 from churnwise.llm.decontamination import LeakFinder, closest_passage, drop_leaking, find_leaks
 
 
@@ -76,3 +77,16 @@ def test_odd_rows_and_filtering(spark):
     assert kept.columns == docs.columns and sorted(map(str, kept.collect())) == sorted(
         str(r) for r in docs.collect() if not (r.text or "").startswith(("so", "one two three four", "too short")))
     assert find_leaks(docs.limit(0), bench).count() == find_leaks(docs, bench.limit(0)).count() == 0
+
+
+def test_blocks_of_items_are_searched_one_after_the_other(spark, monkeypatch):
+    items = [(i, " ".join(f"w{i}x{j}" for j in range(10))) for i in range(5)]
+    bench = spark.createDataFrame(items, "item_id int, text string")
+    docs = spark.createDataFrame([(i, f"so {text} and {items[0][1]}") for i, text in items]
+                                 + [(9, None), (10, "none")], "doc_id bigint, text string")
+    whole = sorted(find_leaks(docs, bench).collect())
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 2)
+    found = find_leaks(docs, bench)
+    assert sorted(found.collect()) == whole and len(whole) == 10
+    assert found._jdf.queryExecution().analyzed().toString().count("find(text") == 1  # one block at a time
+    assert drop_leaking(docs, bench).count() == 2
