@@ -6,12 +6,15 @@ piece of one.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.decontamination import find_leaks
 from churnwise.llm.fingerprints import compare_with_edits
 from churnwise.llm.packing import pack_documents
+from churnwise.llm.phrases import mine_phrases
 from churnwise.llm.pseudonyms import pseudonymize
 from churnwise.llm.quality import QualityRules, fit_quality_rules, with_quality
 from churnwise.llm.simhash import near_duplicate_groups
@@ -19,6 +22,8 @@ from churnwise.llm.substring_dedup import remove_repeated_passages
 from churnwise.llm.suffix_dedup import remove_repeated_strings
 from churnwise.llm.token_counts import count_tokens
 from churnwise.llm.token_files import read_token_files, write_token_files
+from churnwise.llm.toxicity import fit_toxicity, with_toxicity
+from churnwise.llm.vector_codes import code_text, compress_vectors
 from churnwise.llm.workspace import Workspace
 
 DOCUMENT_END = 2
@@ -26,6 +31,8 @@ SEQUENCE_END = 0
 SEQUENCE_IDS = 1024
 #: Score from which on a text counts as good.
 GOOD = 0.3
+#: Score from which on a text counts as toxic.
+TOXIC = 0.3
 #: Setting of the session with the key of the pseudonyms; set a secret one wherever texts are real.
 KEY_SETTING = "spark.churnwise.pseudonymKey"
 
@@ -105,3 +112,30 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return pack_documents(_documents(spark, data_dir), SEQUENCE_IDS, SEQUENCE_END).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding as a code of four bytes, and what the codes lose per vector and label."""
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(
+        F.struct("vec_id", "label").alias("key"), F.col("embedding").alias("vector"))
+    coded, codebooks = compress_vectors(rows, Workspace(spark, "vectors"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = coded.select("key.*", code_text("codes").alias("code"), "error")
+    sums = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than by chance."""
+    return mine_phrases(_documents(spark, data_dir), Workspace(spark, "phrases"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document and whether it counts as toxic; a quarter is held out from learning."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    scored = with_toxicity(docs, fit_toxicity(docs, labels, Workspace(spark, "toxicity")), "score")
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC).cast("int").alias("predicted"))
