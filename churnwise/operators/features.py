@@ -180,8 +180,8 @@ def rfm_features(subscribers_current: DataFrame, events: DataFrame, payments: Da
     All three inputs are keyed by customer_id, so with one as-of day the aggregates keep the
     customer_id hash partitioning and the joins reuse it.
     """
-    single = isinstance(as_of, (dt.date, dt.datetime))
-    days = [_day(as_of)] if single else [_day(d) for d in as_of]
+    days = [_day(as_of)] if isinstance(as_of, (dt.date, dt.datetime)) else [_day(d) for d in as_of]
+    single = len(days) == 1
     ev = event_activity_features(events, days[0] if single else days, exact_days)
     tx = transaction_value_features(payments, days[0] if single else days, exact_days)
     cust = subscribers_current.select("customer_id", "signup_date", "plan", "region")
@@ -262,3 +262,34 @@ def signup_cohorts(subscribers_current: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.avg("tenure_days").alias("avg_tenure_days"))
             .orderBy(F.asc_nulls_last("signup_cohort"), F.asc_nulls_last("plan")))
+
+
+def cohort_retention(subscribers_current: DataFrame, events: DataFrame, payments: DataFrame,
+                     as_of: dt.datetime) -> DataFrame:
+    """Activity and revenue of each monthly signup cohort, a row for every month from the signup on in
+    which any cohort was active, also if this one was not.
+
+    Facts are reduced to one row per customer and month before they meet the cohorts, so a customer
+    with many rows costs no more than others. The grid of cohorts and months has one row per pair of
+    months, whatever the number of customers. Customers without a signup date, facts without a time
+    and facts after ``as_of`` don't count.
+    """
+    def monthly(facts: DataFrame, ts: str, *sums: Column) -> DataFrame:
+        dated = facts.where(F.col("customer_id").isNotNull() & (F.col(ts) <= _ts(as_of)))
+        return dated.groupBy("customer_id", F.to_date(F.date_trunc("month", ts)).alias("activity_month")).agg(
+            F.count(F.lit(1)).alias("facts"), *sums)
+
+    cohort = F.to_date(F.date_trunc("month", "signup_date")).alias("signup_cohort")
+    members = subscribers_current.where(F.col("signup_date").isNotNull()).select("customer_id", cohort)
+    active = members.join(monthly(events, "event_ts"), "customer_id").groupBy("signup_cohort", "activity_month").agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    paid = members.join(monthly(payments, "transaction_ts", F.sum("amount").alias("amount")), "customer_id").groupBy(
+        "signup_cohort", "activity_month").agg(F.sum("amount").cast("double").alias("revenue"))
+    months = active.select("activity_month").distinct()
+    sizes = members.groupBy("signup_cohort").agg(F.count(F.lit(1)).alias("customers"))
+    grid = sizes.join(months, F.col("activity_month") >= F.col("signup_cohort"))
+    keys = ["signup_cohort", "activity_month"]
+    return grid.join(active, keys, "left").join(paid, keys, "left").select(
+        *keys, "customers", F.coalesce("active_customers", F.lit(0)).cast("bigint").alias("active_customers"),
+        (F.coalesce("active_customers", F.lit(0)) / F.col("customers")).alias("retention_rate"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"))

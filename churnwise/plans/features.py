@@ -58,10 +58,13 @@ def rfm_features_unlabelled(spark: SparkSession, data_dir: str, as_of: dt.dateti
 
 def labelled_mart(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Unlabelled features inner-joined to the modelling labels, stamped with the run time."""
-    labels = read_table(spark, data_dir, "modeling_table")
-    mart = feat.attach_labels(rfm_features_unlabelled(spark, data_dir, as_of), labels)
-    return mart.select(*MART_COLUMNS, "churn_30d", "next_30d_revenue", "engagement_score",
-                       F.current_timestamp().alias("etl_run_ts"))
+    return with_labels(_rfm(spark, data_dir, as_of), read_table(spark, data_dir, "modeling_table"))
+
+
+def with_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of the labelled mart from features and the labels of the modelling table."""
+    return feat.attach_labels(features, labels).select(
+        *MART_COLUMNS, "churn_30d", "next_30d_revenue", "engagement_score", F.current_timestamp().alias("etl_run_ts"))
 
 
 def customer_feature_mart(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -122,3 +125,9 @@ def feature_mart_backfill(spark: SparkSession, data_dir: str,
     stored = spark.read.parquet(path).where(F.col("as_of_date").isin(list(days)))
     return stored.select("as_of_date", "customer_id", "tenure_days", *MART_COLUMNS[5:],
                          "engagement_score")
+
+
+def cohort_retention(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """How many customers of each signup month are still active in each later month, and what they pay."""
+    return feat.cohort_retention(subscriber_current_state(spark, data_dir), deduplicated_events(spark, data_dir),
+                                 dedupe.dedupe_payments(read_table(spark, data_dir, "payments")), as_of)

@@ -4,43 +4,68 @@ current-state upsert, and metrics of fixed stand-in scores."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnwise.operators import dedupe, quality as q
+from churnwise.operators import dedupe, features as feat, quality as q
 from churnwise.operators.metrics import binary_metrics, regression_metrics
 from churnwise.plans import features as pf
 from churnwise.plans.common import AS_OF
+from churnwise.plans.quality import quarantine_bad_fact_rows
 from churnwise.session import job_dir
 from churnwise.sources.files import (read_csv_export, read_csv_inferred, read_current_version,
                                      read_json_report, write_csv_export, write_json_report,
                                      write_new_version)
 from churnwise.sources.tables import declared_schema, read_table
 
+logger = logging.getLogger(__name__)
 
-def feature_mart_etl(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
-                     raise_on_failure: bool = False) -> DataFrame:
-    """Read the inputs with declared schemas, deduplicate, gate, and write the mart only on a
-    pass (Parquet stamped with the run time, plus a CSV export without the stamp). The gate
-    report is always written as JSON first; on failure no mart is written and, with
-    ``raise_on_failure``, the run ends with :class:`QualityGateError`."""
-    root = job_dir(spark, data_dir, "etl")
-    gate = q.quality_gate(dedupe.current_subscribers(read_table(spark, data_dir, "subscribers")),
-                          dedupe.dedupe_events(read_table(spark, data_dir, "usage_events")),
-                          dedupe.dedupe_payments(read_table(spark, data_dir, "payments")), as_of)
+
+def build_gated_mart(spark: SparkSession, root: str, subscribers: DataFrame, events: DataFrame, payments: DataFrame,
+                     labels: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The batch feature job on deduplicated inputs: gate first, then write the labelled mart.
+
+    The gate's report is stored as JSON under ``root`` in any case. If it finds a violation, the job
+    ends with :class:`~churnwise.operators.quality.QualityGateError` and writes no mart. Otherwise it
+    overwrites the mart as Parquet, stamped with the run's time, exports it without the stamp as CSV
+    and returns the stored rows.
+    """
+    gate = q.quality_gate(subscribers, events, payments, as_of)
     write_json_report(gate, f"{root}/quality_report")
-    report = read_json_report(spark, f"{root}/quality_report", gate.schema)
-    row = report.collect()[0]
-    if row["passed"]:
-        mart = pf.labelled_mart(spark, data_dir, as_of)
-        mart.write.mode("overwrite").parquet(f"{root}/mart")
-        stored = spark.read.parquet(f"{root}/mart")
-        write_csv_export(stored.drop("etl_run_ts"), f"{root}/mart_csv")
-    elif raise_on_failure:
-        q.enforce_gate(row)
-    return report
+    q.enforce_gate(read_json_report(spark, f"{root}/quality_report", gate.schema).collect()[0])
+    mart = pf.with_labels(feat.rfm_features(subscribers, events, payments, as_of), labels)
+    mart.write.mode("overwrite").parquet(f"{root}/mart")
+    stored = spark.read.schema(mart.schema).parquet(f"{root}/mart")
+    write_csv_export(stored.drop("etl_run_ts"), f"{root}/mart_csv")
+    return stored
+
+
+def feature_mart_etl(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Run the batch feature job on the deduplicated inputs and return its gate's report, also where
+    the gate ended the job."""
+    root = job_dir(spark, data_dir, "etl")
+    try:
+        build_gated_mart(spark, root, dedupe.current_subscribers(read_table(spark, data_dir, "subscribers")),
+                         dedupe.dedupe_events(read_table(spark, data_dir, "usage_events")),
+                         dedupe.dedupe_payments(read_table(spark, data_dir, "payments")),
+                         read_table(spark, data_dir, "modeling_table"), as_of)
+    except q.QualityGateError as failure:
+        logger.warning("%s", failure)
+    return read_json_report(spark, f"{root}/quality_report", q.GATE_SCHEMA)
+
+
+def clean_feature_mart(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Run the batch feature job on repaired inputs: bad events and payments are quarantined first,
+    with their reason, and the mart is computed from the clean ones alone."""
+    quarantine_bad_fact_rows(spark, data_dir, as_of)
+    events, payments = (spark.read.parquet(job_dir(spark, data_dir, "validated", name)).where("status = 'clean'").select(
+        *declared_schema(name).fieldNames()) for name in ("usage_events", "payments"))
+    return build_gated_mart(spark, job_dir(spark, data_dir, "clean_etl"),
+                            dedupe.current_subscribers(read_table(spark, data_dir, "subscribers")), events, payments,
+                            read_table(spark, data_dir, "modeling_table"), as_of)
 
 
 def dedupe_usage_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,12 +31,21 @@ def _modeling(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "modeling_table")
 
 
+LABELS = {"churn": "churn_30d", "value": "next_30d_revenue"}
+
+
+def task_split(rows: DataFrame, task_name: str) -> DataFrame:
+    """The valid rows of a task ("churn" or "value") with their side of its deterministic split."""
+    valid = enc.valid_rows(rows, LABELS[task_name])
+    return enc.stratified_split(valid) if task_name == "churn" else enc.random_split(valid)
+
+
 def churn_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enc.stratified_split(enc.valid_rows(_modeling(spark, data_dir), "churn_30d"))
+    return task_split(_modeling(spark, data_dir), "churn")
 
 
 def value_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enc.random_split(enc.valid_rows(_modeling(spark, data_dir), "next_30d_revenue"))
+    return task_split(_modeling(spark, data_dir), "value")
 
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,27 +59,27 @@ def random_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Rows per partition of the cached training set: iterative fits run several stages per round,
-# so small inputs gain from few partitions and large ones still spread over the cluster. Only the
+# so partitions must not be tiny, yet small inputs should still use several cores. Only the
 # data decides, so the same rows give the same models on any cluster.
-TRAIN_ROWS_PER_PARTITION = 50_000
+TRAIN_ROWS_PER_PARTITION = 2_500
 
 
 class _Task:
-    """One task's split, frozen encoding and cached encoded train and test rows."""
-
-    def __init__(self, split: DataFrame, label: str):
-        self.split = split.persist()
-        train = self.split.where(F.col("split") == "train")
-        self.encoding = enc.fit_encoding(train)
-        model = self.encoding.pipeline_model()
-        encoded = model.transform(self.split.withColumn("label", F.col(label).cast("double")))
-        encoded = encoded.select("customer_id", "split", "label", "features", "plan", "region")
+    """One task's split of ``rows``, frozen encoding and cached encoded train and test rows."""
+
+    def __init__(self, rows: DataFrame, task_name: str):
+        label = LABELS[task_name]
+        self.split = task_split(rows, task_name).persist()
         n_rows = self.split.count()
-        parts = max(2, -(-n_rows // TRAIN_ROWS_PER_PARTITION))
-        self.train = (encoded.where(F.col("split") == "train").drop("split")
-                      .repartition(parts).persist())
-        self.test = self.split.where(F.col("split") == "test").withColumn(
-            "label", F.col(label).cast("double"))
+        self.encoding = enc.fit_encoding(self.split.where(F.col("split") == "train"))
+        encoded = self.encoding.pipeline_model().transform(self.split.withColumn("label", F.col(label).cast("double")))
+        # the same rows always meet in the same partitions and order, so that they give the same models
+        train = (encoded.where(F.col("split") == "train")
+                 .repartition(max(2, -(-n_rows // TRAIN_ROWS_PER_PARTITION)), "customer_id")
+                 .sortWithinPartitions("customer_id", "label", *enc.NUMERIC_INPUTS)
+                 .select("customer_id", "label", "features", "plan", "region"))
+        self.train = (tr.with_class_weights(train) if task_name == "churn" else train).persist()
+        self.test = self.split.where(F.col("split") == "test").withColumn("label", F.col(label).cast("double"))
         self.n_train = self.train.count()
 
     def close(self) -> None:
@@ -78,16 +87,6 @@ class _Task:
         self.split.unpersist()
 
 
-def _churn_task(spark: SparkSession, data_dir: str) -> _Task:
-    task = _Task(churn_split(spark, data_dir), "churn_30d")
-    task.train = tr.with_class_weights(task.train).persist()
-    return task
-
-
-def _value_task(spark: SparkSession, data_dir: str) -> _Task:
-    return _Task(value_split(spark, data_dir), "next_30d_revenue")
-
-
 def model_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded inputs of the churn split: standardized numbers then one-hot plan and region,
     fitted on training rows."""
@@ -98,14 +97,13 @@ def model_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.array(*[F.lit(n) for n in encoding.feature_names]).alias("feature_names"))
 
 
-def _candidate(spark: SparkSession, data_dir: str, task_name: str, name: str,
-               task: _Task | None = None) -> PipelineModel:
-    """A fitted candidate, reloaded when saved earlier for the same inputs."""
-    path = model_dir(spark, data_dir, f"{task_name}_candidates", name)
+def fitted_candidate(spark: SparkSession, rows: DataFrame, root: str, task_name: str, name: str,
+                     task: _Task | None = None) -> PipelineModel:
+    """A candidate fitted to ``rows`` and saved under ``root``, or reloaded from there."""
+    path = f"{root}/{task_name}_candidates/{name}"
     if path_exists(spark, f"{path}/metadata"):
         return PipelineModel.load(path)
-    own = task is None
-    task = task or (_churn_task(spark, data_dir) if task_name == "churn" else _value_task(spark, data_dir))
+    own, task = task is None, task or _Task(rows, task_name)
     try:
         if task_name == "churn":
             est = tr.churn_estimator(name, task.n_train)
@@ -120,6 +118,11 @@ def _candidate(spark: SparkSession, data_dir: str, task_name: str, name: str,
             task.close()
 
 
+def _candidate(spark: SparkSession, data_dir: str, task_name: str, name: str) -> PipelineModel:
+    """A candidate fitted to the modelling table, reloaded when saved earlier for the same inputs."""
+    return fitted_candidate(spark, _modeling(spark, data_dir), model_dir(spark, data_dir), task_name, name)
+
+
 def _coefficients(spark: SparkSession, model: PipelineModel, names: list[str]) -> DataFrame:
     fitted = model.stages[-1]
     rows = [(n, float(c)) for n, c in zip(names, fitted.coefficients.toArray())]
@@ -185,19 +188,19 @@ def value_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 FIT_PARALLELISM = 3
 
 
-def _train(spark: SparkSession, data_dir: str, task_name: str) -> DataFrame:
+def train_models(spark: SparkSession, rows: DataFrame, root: str, task_name: str) -> DataFrame:
+    """Fit all candidates of a task ("churn" or "value") to ``rows``, compare them on the holdout and
+    save the best as ``root``/<task>. Returns the leaderboard, which is also stored as JSON."""
     from concurrent.futures import ThreadPoolExecutor
     churn = task_name == "churn"
     names = tr.CHURN_CANDIDATES if churn else tr.VALUE_CANDIDATES
-    metric_cols = CHURN_METRICS if churn else VALUE_METRICS
-    task = _churn_task(spark, data_dir) if churn else _value_task(spark, data_dir)
+    task = _Task(rows, task_name)
 
     def fit_and_score(name: str):
-        model = _candidate(spark, data_dir, task_name, name, task)
+        model = fitted_candidate(spark, rows, root, task_name, name, task)
         m = (tr.evaluate_churn(model, task.test) if churn
              else tr.evaluate_value(model, task.test)).collect()[0].asDict()
-        run = tr.run_record(task_name, name, model.stages[-1], m,
-                            [model_dir(spark, data_dir, f"{task_name}_candidates", name)])
+        run = tr.run_record(task_name, name, model.stages[-1], m, [f"{root}/{task_name}_candidates/{name}"])
         return (name, m), run
 
     try:
@@ -205,17 +208,19 @@ def _train(spark: SparkSession, data_dir: str, task_name: str) -> DataFrame:
             done = list(pool.map(fit_and_score, names))   # keeps candidate order
     finally:
         task.close()
-    results = [d[0] for d in done]
-    runs = [d[1] for d in done]
-    board, best = tr.leaderboard(spark, results, "roc_auc" if churn else "rmse", churn, metric_cols)
-    best_model = PipelineModel.load(model_dir(spark, data_dir, f"{task_name}_candidates", best))
-    tr.save_model(best_model, model_dir(spark, data_dir, task_name))
-    tr.log_runs(spark, model_dir(spark, data_dir, "runs"), runs)
-    path = model_dir(spark, data_dir, "reports", f"{task_name}_leaderboard")
+    board, best = tr.leaderboard(spark, [d[0] for d in done], "roc_auc" if churn else "rmse", churn,
+                                 CHURN_METRICS if churn else VALUE_METRICS)
+    tr.save_model(PipelineModel.load(f"{root}/{task_name}_candidates/{best}"), f"{root}/{task_name}")
+    tr.log_runs(spark, f"{root}/runs", [d[1] for d in done])
+    path = f"{root}/reports/{task_name}_leaderboard"
     write_json_report(board, path)
     return spark.read.schema(board.schema).json(path)
 
 
+def _train(spark: SparkSession, data_dir: str, task_name: str) -> DataFrame:
+    return train_models(spark, _modeling(spark, data_dir), model_dir(spark, data_dir), task_name)
+
+
 def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the three churn candidates, compare on the holdout, save the best; the leaderboard."""
     return _train(spark, data_dir, "churn")

@@ -66,3 +66,10 @@ def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     from churnwise import __version__
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return "/".join([work_root(spark), "churnwise", __version__, digest, *parts])
+
+
+def table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The place of a lasting table about the data in ``data_dir``, the same for all versions of the
+    library and of the data."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return "/".join([work_root(spark), "churnwise", "tables", digest, name])
