@@ -3,8 +3,8 @@ checkpoint under the shared work folder, so a restart resumes where the last com
 ended; the job then returns its sink read back as a table.
 
 * score_stream - validate arriving scoring requests, reject bad ones with a reason, score the
-  rest with the saved churn and value models. File sinks are exactly-once; duplicates are
-  dropped by request_id with a watermark on the request time, so state stays bounded.
+  rest with the saved churn and value models. One stream feeds both sinks, so each request lands in
+  exactly one. The ids of all requests stay in a state store on disk, however old they are.
 * stream_event_ingest - drop redelivered events, quarantine invalid ones, append clean events.
   Each micro-batch keeps the earliest copy per event_id and drops ids already committed by
   earlier batches; outputs go to per-batch folders written with overwrite, so a replayed batch
@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from churnwise.operators import dedupe, features as feat
@@ -41,30 +43,52 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score scoring requests as they arrive; returns the accumulated scores.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SCORES = ("request_id BIGINT, received_at TIMESTAMP_NTZ, customer_id BIGINT, churn_probability DOUBLE, "
+          "high_risk BOOLEAN, predicted_next_30d_revenue DOUBLE")
+REJECTS = "request_id BIGINT, received_at TIMESTAMP_NTZ, customer_id BIGINT, reason STRING"
+
+
+def start_scoring(requests: DataFrame, churn: PipelineModel, value: PipelineModel, root: str,
+                  **trigger: object) -> StreamingQuery:
+    """Start scoring the stream ``requests`` into the tables ``scores`` and ``rejects`` under ``root``.
 
-    The ids of all requests stay in the stream's state, so a request is scored once however late
-    it or its copies arrive.
+    A request counts when its id is seen first; later copies are ignored, even with other content. Both
+    sinks get one folder per micro-batch, which a repeated batch overwrites, so a restart at any point
+    neither loses nor repeats a request.
     """
     from churnwise.plans import models as pm
-    root = job_dir(spark, data_dir, "streams", "score_stream")
-    src = stream_table(spark, data_dir, "scoring_requests").dropDuplicates(["request_id"])
-    checked = validate_requests(src)
-    accepted = checked.where(F.col("status") == "accepted")
-    churn = pm.score_churn(pm.saved_model(spark, data_dir, "churn"), accepted, accepted.columns)
-    scored = pm.score_value(pm.saved_model(spark, data_dir, "value"), churn,
-                            ["request_id", "received_at", "customer_id", "churn_probability",
-                             "high_risk"])
-    rejects = checked.where(F.col("status") == "rejected").select(
-        "request_id", "received_at", "customer_id", "reason")
-    q1 = (scored.writeStream.format("parquet").option("path", f"{root}/scores")
-          .option("checkpointLocation", f"{root}/checkpoint_scores").trigger(availableNow=True).start())
-    q2 = (rejects.writeStream.format("parquet").option("path", f"{root}/rejects")
-          .option("checkpointLocation", f"{root}/checkpoint_rejects").trigger(availableNow=True).start())
-    _run(q1)
-    _run(q2)
-    return spark.read.schema(scored.schema).parquet(f"{root}/scores")
+    spark = requests.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        checked = validate_requests(batch).persist()
+        try:
+            accepted = checked.where(F.col("status") == "accepted")
+            scored = pm.score_value(value, pm.score_churn(churn, accepted, accepted.columns),
+                                    ["request_id", "received_at", "customer_id", "churn_probability", "high_risk"])
+            scored.write.mode("overwrite").parquet(f"{root}/scores/batch={batch_id}")
+            checked.where(F.col("status") == "rejected").select("request_id", "received_at", "customer_id", "reason").write.mode(
+                "overwrite").parquet(f"{root}/rejects/batch={batch_id}")
+        finally:
+            checked.unpersist()
+
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ON_DISK)  # a query keeps the store that it was started with
+    try:
+        return (requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(write)
+                .option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start())
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
+
+
+def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score scoring requests as they arrive; returns the accumulated scores."""
+    from churnwise.plans import models as pm
+    root = job_dir(spark, data_dir, "streams", "score_requests")
+    _run(start_scoring(stream_table(spark, data_dir, "scoring_requests"), pm.saved_model(spark, data_dir, "churn"),
+                       pm.saved_model(spark, data_dir, "value"), root, availableNow=True))
+    return spark.read.schema(SCORES).parquet(f"{root}/scores/batch=*")
 
 
 def _batches_before(spark: SparkSession, root: str, batch_id: int, schema,
@@ -92,12 +116,9 @@ def _id_range(batch: DataFrame, id_col: str) -> tuple:
     return r[0], r[1]
 
 
-def stream_event_ingest(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest usage events as a stream into a clean table and a quarantine table."""
-    root = job_dir(spark, data_dir, "streams", "event_ingest")
-    customers = read_table(spark, data_dir, "subscribers")
-    ev_schema = declared_schema("usage_events")
+def start_ingest(events: DataFrame, customers: DataFrame, as_of: dt.datetime, root: str, **trigger: object) -> StreamingQuery:
+    """Start ingesting the stream ``events`` into the tables ``clean`` and ``quarantine`` under ``root``."""
+    spark, ev_schema = events.sparkSession, declared_schema("usage_events")
     seen_schema = "event_id BIGINT, batch BIGINT"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -120,11 +141,17 @@ def stream_event_ingest(spark: SparkSession, data_dir: str, as_of: dt.datetime =
             "overwrite").parquet(f"{root}/seen/batch={batch_id}")
         checked.unpersist()
 
-    q = (stream_table(spark, data_dir, "usage_events", max_files_per_trigger)
-         .writeStream.foreachBatch(ingest)
-         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    _run(q)
-    return spark.read.schema(ev_schema).parquet(f"{root}/clean/batch=*")
+    return (events.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(**trigger).start())
+
+
+def stream_event_ingest(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest usage events as a stream into a clean table and a quarantine table."""
+    root = job_dir(spark, data_dir, "streams", "event_ingest")
+    _run(start_ingest(stream_table(spark, data_dir, "usage_events", max_files_per_trigger),
+                      read_table(spark, data_dir, "subscribers"), as_of, root, availableNow=True))
+    return spark.read.schema(declared_schema("usage_events")).parquet(f"{root}/clean/batch=*")
 
 
 FACT_SCHEMA = ("kind STRING, id BIGINT, customer_id BIGINT, ts TIMESTAMP_NTZ, event_type STRING, "
@@ -191,4 +218,12 @@ def streaming_feature_refresh(spark: SparkSession, data_dir: str, as_of: dt.date
          .trigger(availableNow=True).start())
     _run(q)
     mart = read_current_version(spark, mart_root, StructType.fromDDL(MART_SCHEMA))
+    # Subscribers can be new or changed without any event or payment that would have refreshed them.
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"m.{c}")) for c in ("customer_id", "signup_date", "plan", "region")]
+    stale = subscribers.alias("s").join(mart.alias("m"), same, "left_anti")
+    if not stale.isEmpty():
+        facts = spark.read.schema(store_schema).option("basePath", f"{root}/facts").parquet(f"{root}/facts/batch=*").drop("batch")
+        fresh = _features_for(stale, facts.join(stale.select("customer_id"), "customer_id", "left_semi"), as_of)
+        write_new_version(spark, mart.join(stale, "customer_id", "left_anti").unionByName(fresh), mart_root)
+        mart = read_current_version(spark, mart_root, StructType.fromDDL(MART_SCHEMA))
     return mart.select("customer_id", *MART_COLUMNS[5:], "tenure_days", "engagement_score")

@@ -5,10 +5,11 @@ bad rows."""
 import datetime as dt
 import tempfile
 
+from churnwise.models import training
 from churnwise.operators import dedupe, features as feat
 from churnwise.operators.quality import validate_events
 from churnwise.sources.tables import declared_schema
-from churnwise.streaming import jobs
+from churnwise.streaming import jobs, restarts
 
 AS_OF = dt.datetime(2026, 9, 30, 23, 59, 59)
 
@@ -72,6 +73,33 @@ def test_event_ingest_survives_restarts_and_matches_batch(spark):
     assert sorted(r.event_id for r in batch.collect()) == [1, 2, 4, 7, 9]
 
 
+def test_both_runs_of_every_stream_agree(spark, monkeypatch):
+    monkeypatch.setattr(training, "CHURN_CANDIDATES", ["logistic"])
+    monkeypatch.setattr(training, "VALUE_CANDIDATES", ["elastic_net"])
+    root = _folder(spark, 4, 0)
+    rows = [(i, i % 9, 5, 10.0 * (i % 7), 0.5, i / 99, 40 + i, "pro", "west", i % 2, float(i % 7), 1) for i in range(80)]
+    _write(spark, rows, declared_schema("modeling_table"), f"{root}/modeling_table.parquet")
+    good = ('{"recency_days": 3, "frequency_30d": 2, "monetary_30d": 1.5, "engagement_score": 0.5, "usage_trend": 0, '
+            '"tenure_days": 9, "plan": "pro", "region": "west"}')
+    # Made-up requests: number 2 comes again with another content, number 1 twice in one delivery.
+    sent = [[(1, _ts(1), 7, good), (1, _ts(1), 7, good), (2, _ts(1), None, "{")], [(2, _ts(2), 8, good), (3, _ts(2), 8, good)],
+            [(4, dt.datetime(2026, 8, 1), 9, None)], [(1, _ts(1), 7, good), (5, _ts(4), 9, good)]]
+    for name, requests in zip(restarts.REQUEST_DELIVERIES, sent):
+        _write(spark, requests, declared_schema("scoring_requests"), f"{root}/{name}.parquet")
+    found = {(r.stream, r.sink): tuple(r)[2:] for r in restarts.stream_restart_check(spark, root, AS_OF).collect()}
+    assert found == {("score_stream", "scores"): (3, 3, 0, 0, 3), ("score_stream", "rejects"): (2, 2, 0, 0, 3),
+                     ("stream_event_ingest", "clean"): (5, 5, 0, 0, 3), ("stream_event_ingest", "quarantine"): (4, 4, 0, 0, 3)}
+
+
+def test_new_and_changed_subscribers_reach_the_mart_without_events(spark):
+    root = _folder(spark, 2, 1)
+    jobs.streaming_feature_refresh(spark, root, AS_OF)
+    _write(spark, [(77, dt.date(2026, 9, 1), "pro", "west", 1, _ts(3)), (3, dt.date(2026, 9, 20), None, "central", 900, _ts(9))],
+           declared_schema("subscribers"), f"{root}/subscribers.parquet")
+    mart = {r.customer_id: r.tenure_days for r in jobs.streaming_feature_refresh(spark, root, AS_OF).collect()}
+    assert sorted(mart) == [1, 2, 3, 77] and mart[77] == 29 and mart[3] == 10
+
+
 def test_feature_refresh_survives_restarts_and_matches_batch(spark):
     root = _folder(spark, 1, 1)
     jobs.streaming_feature_refresh(spark, root, AS_OF, max_files_per_trigger=1)
