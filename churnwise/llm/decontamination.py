@@ -166,13 +166,23 @@ class LeakFinder:
             if not self._enough(i, hashes, start):
                 continue
             a, b = max(0, start - spare), min(len(hashes), start + 2 * len(item) + spare)
-            edits, first, end = closest_passage(item, hashes[a:b])
-            checked[i] = start + len(item)
-            if edits <= spare:
-                leaks.append((key, a + first, end - first, edits))
-                checked[i] = a + end
+            found = self._passages(item, hashes, a, b)
+            leaks += [(key, *passage) for passage in found]
+            checked[i] = sum(found[-1][:2]) if found else start + len(item)
         return leaks
 
+    @staticmethod
+    def _passages(item: np.ndarray, text: np.ndarray, a: int, b: int) -> list[tuple[int, int, int]]:
+        """Matches of ``item`` in text[a:b] up to its nearest one: first word, number of words and edits."""
+        spare, found = int(len(item) * EDITED), []
+        while b - a >= len(item) - spare:
+            edits, first, end = closest_passage(item, text[a:b])
+            if edits > spare:
+                break
+            found.append((a + first, end - first, edits))
+            b = a + first  # a less exact match may come before the nearest one
+        return found[::-1]
+
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block = []

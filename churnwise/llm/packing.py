@@ -44,9 +44,9 @@ class SumOfSquaresPacker:
         """The window and the offset there of an item of r ids, 0 < r <= size."""
         counts, top = self.levels, self.size - r
         after = counts[r:].copy()
-        after[top] = -1  # a full window is closed and counts nothing: its change is 0, not 2n+1
+        after[top] = -1  # a full window is closed and counts nothing: its change is 0, not 2n + 1
         change = 2 * (after - counts[: top + 1]) + 2
-        change[top] -= 1
+        change[top] += 1
         change[0] = 2 * counts[r] + 1 if r < self.size else 0
         change[1:][counts[1: top + 1] == 0] = np.iinfo(np.int64).max
         level = top - int(np.argmin(change[::-1]))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from churnwise.llm.hashing import run_hashes, words
+from churnwise.llm.hashing import HashFilter, run_hashes, words
 from churnwise.llm.workspace import Workspace
 
 #: A-Z in lower case, and the characters that end a piece of text as line feeds.
@@ -21,29 +21,13 @@ _PLAIN = bytes(10 if b in b".,;:!?\n\v\f\r" else b + 32 if 65 <= b < 91 else b f
 PORTION = 1 << 20
 #: Different words that a task counts before it passes them on.
 HELD_WORDS = 300_000
-#: Bits of a HashFilter: 4 MB, whatever it holds.
-FILTER_BITS = 1 << 25
+#: Different phrases that a task counts before it passes them on.
+HELD_RUNS = 1 << 20
 #: Phrases that one task ranks.
 RANKED_PER_TASK = 100_000
 _UNLIMITED = 1 << 62
 
 
-class HashFilter:
-    """A set of 64-bit hashes in a fixed number of bits. It may find hashes that aren't in it, never miss one."""
-
-    def __init__(self, hashes: DataFrame | None = None):
-        self.bits = np.zeros(FILTER_BITS // 64, np.uint64)
-        if hashes is not None:
-            h = F.col(hashes.columns[0])
-            rows = (hashes.groupBy(F.shiftrightunsigned(h, 6).bitwiseAND(len(self.bits) - 1).alias("place"))
-                    .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), h.bitwiseAND(63).cast("int"))).alias("bits")).toPandas())
-            self.bits[rows["place"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
-
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        found = self.bits[(hashes >> np.uint64(6)) & np.uint64(len(self.bits) - 1)]
-        return (found >> (hashes & np.uint64(63))) & np.uint64(1) == 1
-
-
 def _portions(text: str | None) -> Iterator[bytes]:
     data = (text or "").encode().translate(_PLAIN)
     while len(data) > PORTION:
@@ -89,12 +73,6 @@ def _hash_of_word(lang: Column, word: Column) -> Column:
     return F.pandas_udf(hashed, "bigint")(lang, word)
 
 
-def _hash_of_phrase(phrase: str) -> Column:
-    def hashed(phrases: pd.Series) -> pd.Series:
-        return pd.Series([int(run_hashes(np.asarray(p, np.int64).view(np.uint64), len(p)).view(np.int64)[0]) for p in phrases], dtype="int64")
-    return F.pandas_udf(hashed, "bigint")(phrase)
-
-
 def _encode(docs: DataFrame, frequent: HashFilter) -> DataFrame:
     """Each text as the hashes of its frequent words, with 0 wherever a phrase can't go on."""
 
@@ -116,42 +94,75 @@ def _encode(docs: DataFrame, frequent: HashFilter) -> DataFrame:
     return docs.mapInArrow(encoded, "words array<bigint>")
 
 
-def _grow(texts: DataFrame, length: int, open_now: HashFilter, open_before: HashFilter, shorter: HashFilter | None) -> DataFrame:
-    """Occurrences f of each phrase of ``length`` words that this expansion of the frontier reaches.
+def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Encoded words in portions of whole texts, with the hash of each run of ``length`` words and
+    whether it is one piece."""
+    for batch in batches:
+        ends = batch[0].offsets.to_numpy()
+        values = batch[0].values.to_numpy(zero_copy_only=False).view(np.uint64)
+        cuts = np.unique(np.searchsorted(ends, np.arange(ends[0], ends[-1], PORTION), "right") - 1)
+        for a, b in zip(cuts, [*cuts[1:], len(ends) - 1]):
+            own = values[ends[a]:ends[b]]
+            if len(own) >= length:
+                zeros = np.concatenate([[0], np.cumsum(own == 0)])
+                yield own, run_hashes(own, length), zeros[length:] == zeros[:-length]
+
+
+def _summed(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash once, with the sum of its counts."""
+    every, which = np.unique(np.concatenate(hashes), return_inverse=True)
+    return every, np.bincount(which, np.concatenate(counts), len(every)).astype(np.int64)
+
+
+def _count_runs(texts: DataFrame, length: int, open_now: HashFilter, open_before: HashFilter, shorter: HashFilter | None) -> DataFrame:
+    """hash and f, the occurrences, of the phrases of ``length`` words that this expansion of the frontier reaches.
 
     It reaches phrases that start or end with a word that is open now and wasn't before. A phrase is
-    passed over if one of its two parts that are a word shorter was counted and isn't frequent.
+    passed over if one of its two parts that are a word shorter was counted and isn't frequent. Tasks
+    add up what they count before they pass it on, by hash alone, since most of it is rare.
     """
-    columns = [f"w{i}" for i in range(length)]
-
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row_ends = batch[0].offsets.to_numpy()
-            values = batch[0].values.to_numpy(zero_copy_only=False).view(np.uint64)
-            cuts = np.unique(np.searchsorted(row_ends, np.arange(row_ends[0], row_ends[-1], PORTION), "right") - 1)
-            for a, b in zip(cuts, [*cuts[1:], len(row_ends) - 1]):
-                found = phrases_in(values[row_ends[a]:row_ends[b]])
-                if found is not None:
-                    yield found
-
-    def phrases_in(own: np.ndarray) -> pa.RecordBatch | None:
-        if len(own) < length:
-            return None
-        zeros = np.concatenate([[0], np.cumsum(own == 0)])
-        whole = zeros[length:] == zeros[:-length]
-        now, before = open_now.holds(own), open_before.holds(own)
-        first, last = slice(0, len(own) - length + 1), slice(length - 1, len(own))
-        whole &= (now[first] | now[last]) & ~(before[first] | before[last])
-        if shorter is not None:
-            part = shorter.holds(run_hashes(own, length - 1)) | ~(now[: len(own) - length + 2] | now[length - 2:])
-            whole &= part[:-1] & part[1:]
-        at = np.flatnonzero(whole)
-        _, which, counts = np.unique(run_hashes(own, length)[at], return_index=True, return_counts=True)
-        own = own.view(np.int64)
-        return pa.RecordBatch.from_arrays([*(pa.array(own[at[which] + i]) for i in range(length)), pa.array(counts)], names=[*columns, "f"])
-
-    rows = texts.mapInArrow(counted, ", ".join(f"{c} bigint" for c in [*columns, "f"]))
-    return rows.groupBy(*columns).agg(F.sum("f").alias("f")).select(F.array(*columns).alias("phrase"), "f")
+        hashes, counts = [], []
+        for own, runs, whole in _runs(batches, length):
+            now, before = open_now.holds(own), open_before.holds(own)
+            first, last = slice(0, len(runs)), slice(length - 1, len(own))
+            whole &= (now[first] | now[last]) & ~(before[first] | before[last])
+            if shorter is not None:
+                part = shorter.holds(run_hashes(own, length - 1)) | ~(now[: len(runs) + 1] | now[length - 2:])
+                whole &= part[:-1] & part[1:]
+            found, n = np.unique(runs[whole], return_counts=True)
+            hashes.append(found)
+            counts.append(n)
+            if sum(map(len, hashes)) > HELD_RUNS:
+                hashes, counts = ([x] for x in _summed(hashes, counts))
+                if len(hashes[0]) > HELD_RUNS // 2:
+                    yield passed_on(hashes[0], counts[0])
+                    hashes, counts = [], []
+        if hashes:
+            yield passed_on(*_summed(hashes, counts))
+
+    def passed_on(found: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["hash", "f"])
+
+    return texts.mapInArrow(counted, "hash bigint, f bigint").groupBy("hash").agg(F.sum("f").alias("f"))
+
+
+def _spell(texts: DataFrame, length: int, frequent: DataFrame) -> DataFrame:
+    """``frequent`` (hash, f) with ``phrase``, the hashes of its words."""
+    wanted, columns = HashFilter(frequent.select("hash")), ["hash", *(f"w{i}" for i in range(length))]
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(0, np.uint64)
+        for own, runs, whole in _runs(batches, length):
+            at = np.flatnonzero(whole & wanted.holds(runs))
+            found, which = np.unique(runs[at], return_index=True)
+            new = ~np.isin(found, known, assume_unique=True)
+            known = np.concatenate([known[-HELD_RUNS:], found[new]])
+            own, at = own.view(np.int64), at[which[new]]
+            yield pa.RecordBatch.from_arrays([pa.array(found[new].view(np.int64)), *(pa.array(own[at + i]) for i in range(length))], names=columns)
+
+    rows = texts.mapInArrow(spelled, ", ".join(f"{c} bigint" for c in columns)).distinct()
+    return rows.join(frequent, "hash").select("hash", F.array(*columns[1:]).alias("phrase"), "f")
 
 
 def _scored(phrases: DataFrame, single: DataFrame, open_words: DataFrame, percent: int) -> DataFrame:
@@ -219,11 +230,11 @@ def mine_phrases(docs: DataFrame, work: Workspace, longest: int = 5, least: int
         open_words = single.join(limits, "lang").where("f <= limit")
         open_now = HashFilter(open_words.select("hash"))
         for length in range(2, longest + 1):
-            shorter = None if length == 2 else HashFilter(
-                phrases.where(F.size("phrase") == length - 1).select(_hash_of_phrase("phrase").alias("hash")))
-            new = work.store(_grow(texts, length, open_now, open_before, shorter).where(f"f >= {least}"), f"phrases-{n}-{length}")
+            shorter = None if length == 2 else HashFilter(phrases.where(F.size("phrase") == length - 1).select("hash"))
+            counted = _count_runs(texts, length, open_now, open_before, shorter).where(f"f >= {least}")
+            new = work.store(_spell(texts, length, work.store(counted, f"counts-{n}-{length}")), f"phrases-{n}-{length}")
             phrases = new if phrases is None else phrases.unionByName(new)
-        scored = work.store(_scored(phrases, single, open_words, percent), f"scored-{n}")
+        scored = work.store(_scored(phrases.drop("hash"), single, open_words, percent), f"scored-{n}")
         best = _first_of_each(scored, top, F.desc("score"), F.desc("a"))
         last = best.groupBy("lang").agg(F.count("*").alias("found"), F.min("score").alias("score"))
         needed = F.when(F.col("found") >= top, F.floor(F.expr("cast(1000 as decimal(38, 0)) * n div greatest(score, 1)"))).otherwise(_UNLIMITED)

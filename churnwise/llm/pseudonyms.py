@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 ROUNDS = 10  # even, so that both halves are back in their places
 
-MAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+#: The domain is one class of characters: a repeated group would overflow Java's stack on long ones.
+MAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9][A-Za-z0-9.-]*\.[A-Za-z]{2,}"
 CLOUD_KEY = r"(?:AKIA|ASIA)[0-9A-Z]{16}"
 HEX_SECRET = r"[0-9A-Fa-f]{32,64}"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 DATE = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}|\d{3}[.-]\d{3}[.-]\d{4}"
 SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"
-CARD = r"\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}"
+CARD = r"\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5}"
 #: A value stands alone: no letter, digit or part of a number goes on at its ends.
 PERSONAL = (rf"(?<![\w.%+-])(?:{MAIL})(?![\w])|(?<![\w.])(?:{CLOUD_KEY}|{HEX_SECRET}|{ADDRESS}|{DATE}|{PHONE}|{SOCIAL}|{CARD})"
             r"(?!\w|[.-]\d)")

@@ -7,12 +7,14 @@ from itertools import combinations
 from math import comb
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from churnwise.llm.components import connected_components
+from churnwise.llm.hashing import HashFilter
 from churnwise.llm.workspace import Workspace
 
 BITS = 64
@@ -216,11 +218,12 @@ def keep_one_of_each_group(docs: DataFrame, work: Workspace, shingle: int = 3, d
               .groupBy("fingerprint").agg(F.min(row).alias("row")))
     chosen = work.store(firsts.join(_components(prints, work, distance), "fingerprint")
                         .groupBy("component").agg(F.min("row").alias("row")).select(f"row.{digest}", "row.copies"), "chosen")
-
-    def rows_of(some: DataFrame) -> DataFrame:
-        return docs.join(some.select(digest), digest, "left_semi")
-
-    several = chosen.where("copies > 1")
-    if several.isEmpty():  # the usual case, which reads the texts only once more
-        return rows_of(chosen).drop(digest)
-    return rows_of(chosen.where("copies = 1")).unionByName(rows_of(several).dropDuplicates([digest])).drop(digest)
+    # Most rows stay. A filter of fixed size finds them without a shuffle, and the others meet an exact join.
+    other = work.store(prints.select(digest).distinct().join(chosen.where("copies = 1"), digest, "left_anti"), "other")
+    wanted = HashFilter(other)
+    maybe = F.pandas_udf(lambda digests: pd.Series(wanted.holds(digests.to_numpy(np.int64).view(np.uint64))), "boolean")(digest)
+    stay = docs.where(~maybe).unionByName(docs.where(maybe).join(other, digest, "left_anti"))
+    several = chosen.where("copies > 1").select(digest)
+    if not several.isEmpty():
+        stay = stay.unionByName(docs.where(maybe).join(several, digest, "left_semi").dropDuplicates([digest]))
+    return stay.drop(digest)

@@ -56,6 +56,17 @@ def test_recall_at_the_largest_allowed_distance():
     assert finder.find(" ".join(rng.choices(words, k=20000))) == []
 
 
+def test_neighbouring_leaks_are_all_found():
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(500)]
+    item = rng.sample(words, 20)
+    near = [*item[:7], "other", *item[8:]]
+    finder = LeakFinder([(1, " ".join(item))])
+    for order in ([near, item], [item, near], [near, item, near], [near, near, item, item]):
+        found = [(start, edits) for _, start, _, edits in finder.find(" ".join(["so", *(w for part in order for w in part), "end"]))]
+        assert found == [(1 + 20 * k, int(part is near)) for k, part in enumerate(order)]
+
+
 def test_short_items_and_scripts_without_spaces():
     items = [(1, "Yes"), (2, "two words"), (3, "only three words"), (4, "What is 2+2?"), (5, "今天天气很好，我们去公园散步吧。"),
              (6, "東京タワー"), (7, "วันนี้อากาศดีมาก"), (8, "?!")]

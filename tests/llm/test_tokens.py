@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer, models
 
 from churnwise.llm.elias_fano import EliasFano
-from churnwise.llm.packing import pack_documents, pack_stream
+from churnwise.llm.packing import SumOfSquaresPacker, pack_documents, pack_stream
 from churnwise.llm.token_counts import SPACE, UnigramCounter, count_tokens, read_pieces
 from churnwise.llm.token_files import read_token_files, write_token_files
 from churnwise.llm.tokens import default_tokenizer, encoder
@@ -114,3 +114,19 @@ def test_packed_documents_hold_the_tokenizers_ids(spark):
         ids = np.array(_reference(text, 0), "<u4").tobytes()
         assert zlib.crc32(b"".join(x for _, x in sorted(got[i]))) == zlib.crc32(ids)
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+def test_every_item_leaves_the_smallest_sum_of_squares():
+    rng, packer = random.Random(12), SumOfSquaresPacker(16)
+    for _ in range(3000):
+        r, before = rng.randrange(1, 17), packer.levels.copy()
+
+        def squares(level):
+            after = before.copy()
+            after[level] -= level > 0
+            after[(level + r) % 16] += level + r < 16
+            return int((after ** 2).sum())
+
+        possible = [squares(level) for level in range(17 - r) if level == 0 or before[level]]
+        _, level = packer.place(r)
+        assert int((packer.levels ** 2).sum()) == squares(level) == min(possible)
