@@ -7,8 +7,8 @@ reads the cache.
 
 from __future__ import annotations
 
+import logging
 import time
-from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
@@ -22,6 +22,8 @@ from churnwise.models.encoding import Encoding
 from churnwise.operators.metrics import binary_metrics, regression_metrics
 from churnwise.sources.local import small_frame
 
+logger = logging.getLogger(__name__)
+
 SEED = 42
 # Trees deeper than this add nothing on these inputs; MLlib caps depth at 30.
 FOREST_DEPTH = 12
@@ -151,21 +153,22 @@ RUN_SCHEMA = ("run_name string, model_family string, logged_at timestamp, "
               "params map<string,string>, metrics map<string,double>, artifacts array<string>")
 
 
-def log_runs(spark: SparkSession, path: str, runs: list[dict],
-             on_error: Callable[[Exception], None] | None = None) -> bool:
-    """Append run records to a Parquet run-history table; a failure to log is reported, not
-    raised, so it never stops training."""
-    try:
-        rows = [(r["run_name"], r["model_family"], None, r["params"],
-                 {k: (float(v) if v is not None else None) for k, v in r["metrics"].items()},
-                 r.get("artifacts", [])) for r in runs]
-        df = spark.createDataFrame(rows, RUN_SCHEMA).withColumn("logged_at", F.current_timestamp())
-        df.write.mode("append").parquet(path)
-        return True
-    except Exception as exc:  # logging must never fail the run
-        if on_error:
-            on_error(exc)
-        return False
+def log_runs(spark: SparkSession, path: str, runs: list[dict]) -> list[str]:
+    """Append run records to a Parquet run-history table and return the names of those stored.
+
+    A record that can't be stored is reported in the log; it stops neither the others nor the training.
+    """
+    stored = []
+    for r in runs:
+        try:
+            metrics = {k: (float(v) if v is not None else None) for k, v in r["metrics"].items()}
+            row = (r["run_name"], r["model_family"], None, r["params"], metrics, r.get("artifacts", []))
+            df = spark.createDataFrame([row], RUN_SCHEMA).withColumn("logged_at", F.current_timestamp())
+            df.write.mode("append").parquet(path)
+            stored.append(r["run_name"])
+        except Exception as exc:
+            logger.warning("run record %s was not stored: %s", r.get("run_name"), exc)
+    return stored
 
 
 def run_record(prefix: str, name: str, est, metrics: dict, artifacts: list[str]) -> dict:

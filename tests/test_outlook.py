@@ -109,3 +109,10 @@ def test_later_rows_change_no_prediction_of_the_backtest(spark, tmp_path, quick)
     assert after[7].actual_revenue == before[7].actual_revenue + 50.0
     fs, path = _fs(spark, job_dir(spark, data, "backtest", "report"))
     assert fs.exists(path)
+
+
+def test_a_bad_run_record_loses_only_itself(spark, tmp_path):
+    good = [{"run_name": name, "model_family": "m", "params": {"a": "1"}, "metrics": {"r2": 0.5, "mae": None}} for name in "ab"]
+    bad = {"run_name": "bad", "model_family": "m", "params": {}, "metrics": {"r2": "no number"}}
+    assert training.log_runs(spark, str(tmp_path / "runs"), [good[0], bad, good[1]]) == ["a", "b"]
+    assert sorted(r.run_name for r in spark.read.parquet(str(tmp_path / "runs")).collect()) == ["a", "b"]
