@@ -11,13 +11,13 @@ import logging
 import time
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.models.boosting import GradientBoosting
 from churnwise.models.encoding import Encoding
 from churnwise.operators.metrics import binary_metrics, regression_metrics
 from churnwise.sources.local import small_frame
@@ -27,6 +27,7 @@ logger = logging.getLogger(__name__)
 SEED = 42
 # Trees deeper than this add nothing on these inputs; MLlib caps depth at 30.
 FOREST_DEPTH = 12
+BOOSTING = {"labelCol": "label", "maxIter": 250, "maxDepth": 4, "stepSize": 0.05, "rowShare": 0.85, "featureShare": 0.85, "seed": SEED}
 
 CHURN_CANDIDATES = ["logistic", "random_forest", "boosted_trees"]
 VALUE_CANDIDATES = ["elastic_net", "random_forest", "boosted_trees"]
@@ -44,11 +45,7 @@ def churn_estimator(name: str, n_train: int):
                                       minInstancesPerNode=4, featureSubsetStrategy="sqrt",
                                       maxDepth=FOREST_DEPTH, seed=SEED)
     if name == "boosted_trees":
-        # a leaf needs a log-loss hessian sum of 1, as in the usual booster default; at the
-        # base churn rate each row adds about p(1 - p) = 0.13, so about 8 rows per leaf
-        return GBTClassifier(labelCol="label", maxIter=250, maxDepth=4, stepSize=0.05,
-                             subsamplingRate=0.85, featureSubsetStrategy="0.85",
-                             lossType="logistic", minInstancesPerNode=8, seed=SEED)
+        return GradientBoosting(loss="logistic", **BOOSTING)
     raise ValueError(f"unknown churn model {name}")
 
 
@@ -65,16 +62,14 @@ def value_estimator(name: str, label_std: float, alpha: float = 0.05, l1_ratio:
         return RandomForestRegressor(labelCol="label", numTrees=250, minInstancesPerNode=3,
                                      featureSubsetStrategy="all", maxDepth=FOREST_DEPTH, seed=SEED)
     if name == "boosted_trees":
-        return GBTRegressor(labelCol="label", maxIter=250, maxDepth=4, stepSize=0.05,
-                            subsamplingRate=0.85, featureSubsetStrategy="0.85",
-                            lossType="squared", seed=SEED)
+        return GradientBoosting(loss="squared", **BOOSTING)
     raise ValueError(f"unknown value model {name}")
 
 
 def estimator_params(est) -> dict[str, str]:
     return {p.name: str(v) for p, v in est.extractParamMap().items()
             if p.name not in ("featuresCol", "labelCol", "predictionCol", "probabilityCol",
-                              "rawPredictionCol", "weightCol", "seed")}
+                              "rawPredictionCol", "weightCol", "seed", "trees")}
 
 
 def with_class_weights(train: DataFrame, label: str = "label") -> DataFrame:
