@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import clean_label
@@ -293,3 +293,23 @@ def cohort_retention(subscribers_current: DataFrame, events: DataFrame, payments
         *keys, "customers", F.coalesce("active_customers", F.lit(0)).cast("bigint").alias("active_customers"),
         (F.coalesce("active_customers", F.lit(0)) / F.col("customers")).alias("retention_rate"),
         F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+
+
+def revenue_by_plan(versions: DataFrame, payments: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Payments, paying customers and revenue per month and plan, by the plan held at the time of payment.
+
+    ``versions`` are all exported rows of the customers. Each holds from its ``updated_at`` until the
+    next, the first also before. ``payments`` hold one row per transaction; those without a time, after
+    ``as_of`` or of unknown customers are left out. Refunds count negative, null amounts as nothing.
+    """
+    own = Window.partitionBy("customer_id").orderBy("updated_at")
+    held = versions.dropDuplicates(["customer_id", "updated_at"]).select(
+        "customer_id", clean_label("plan").alias("plan"), F.when(F.lag("updated_at").over(own).isNotNull(), F.col("updated_at")).alias("since"),
+        F.lead("updated_at").over(own).alias("until"))
+    at = F.col("transaction_ts")
+    paid = payments.where(at <= F.lit(as_of).cast("timestamp_ntz")).select("customer_id", "transaction_ts", "amount").join(held, "customer_id").where(
+        (F.col("since").isNull() | (at >= F.col("since"))) & (F.col("until").isNull() | (at < F.col("until"))))
+    month = F.trunc(at.cast("date"), "month").alias("month")
+    return (paid.groupBy(month, "plan", "customer_id").agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
+            .groupBy("month", "plan").agg(F.sum("n").alias("payments"), F.count("*").alias("paying_customers"),
+                                          F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("revenue")))

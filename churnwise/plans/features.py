@@ -131,3 +131,9 @@ def cohort_retention(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS
     """How many customers of each signup month are still active in each later month, and what they pay."""
     return feat.cohort_retention(subscriber_current_state(spark, data_dir), deduplicated_events(spark, data_dir),
                                  dedupe.dedupe_payments(read_table(spark, data_dir, "payments")), as_of)
+
+
+def plan_revenue_history(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """What each plan earned month by month, by the plan that customers were on when they paid."""
+    return feat.revenue_by_plan(read_table(spark, data_dir, "subscribers"),
+                                dedupe.dedupe_payments(read_table(spark, data_dir, "payments")), as_of)
