@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.tokens import LONGEST_REMEMBERED
+
 SPACE = "▁"  # stands for a space in the pieces
 UNKNOWN_PENALTY = 10.0  # an unknown character scores this much below the lowest piece
 COUNTS = "doc_id bigint, n_tokens bigint, score double"
@@ -78,9 +80,11 @@ class UnigramCounter:
         for word in words:
             found = known.get(word)
             if found is None:
+                found = self.best(word if word[0] == SPACE else SPACE + word)
                 if len(known) >= REMEMBERED_WORDS:
                     known.clear()
-                found = known[word] = self.best(word if word[0] == SPACE else SPACE + word)
+                if len(word) <= LONGEST_REMEMBERED:
+                    known[word] = found
             n += found[0]
             total += found[1]
         return n, total

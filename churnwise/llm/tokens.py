@@ -9,6 +9,8 @@ from functools import lru_cache
 
 #: Words whose ids a Python worker remembers at least; it holds twice as many at most.
 REMEMBERED_WORDS = 500_000
+#: Characters up to which a word is remembered.
+LONGEST_REMEMBERED = 64
 
 #: A space inside or at the end of a run of white space: there a text can't be cut before spaces.
 _INNER_SPACE = re.compile(r"\s (?=\s|\Z)")
@@ -37,7 +39,8 @@ def _byte_letters() -> dict[int, str]:
 class _Words(dict):
     """Ids of a word with the space before it, encoded when first asked for.
 
-    Once full, the words become the older generation; those asked for again move back.
+    Once full, the words become the older generation; those asked for again move back. Long ones, such
+    as texts without spaces, aren't kept, so the number of words bounds the memory.
     """
 
     def __init__(self, encode):
@@ -51,7 +54,8 @@ class _Words(dict):
         ids = self._older.get(word)
         if ids is None:
             ids = self._encode(word)
-        self[word] = ids
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
         return ids
 
 

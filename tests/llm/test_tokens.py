@@ -12,7 +12,7 @@ from churnwise.llm.elias_fano import EliasFano
 from churnwise.llm.packing import SumOfSquaresPacker, pack_documents, pack_stream
 from churnwise.llm.token_counts import SPACE, UnigramCounter, count_tokens, read_pieces
 from churnwise.llm.token_files import read_token_files, write_token_files
-from churnwise.llm.tokens import default_tokenizer, encoder
+from churnwise.llm.tokens import TokenEncoder, default_tokenizer, encoder
 
 # Texts made up for the tests.
 TEXTS = ["", " ", "a", "The cat's hat, isn't it?", "two  spaces", "  lead and trail  ", "line\n\n  next \n end",
@@ -56,6 +56,15 @@ def test_unigram_counts_are_the_tokenizers():
                 assert own.count(text)[0] == len(expected), text
 
 
+def test_texts_without_spaces_are_not_remembered():
+    own, counter = TokenEncoder(default_tokenizer()), UnigramCounter({"a": -1.0, "b": -1.0, SPACE: -2.0})
+    for i in range(20):
+        text = "short " + "ab" * (500 + i)
+        own.encode(text)
+        counter.count(text)
+    assert max(map(len, [*own._words, *own._tails, *counter._words])) <= 64 and "short" in counter._words
+
+
 def test_counts_cover_odd_rows(spark):
     docs = _docs(spark, [(1, None, "x", "y"), (1, "a b", None, None), (None, "a b", None, None), (2, "", None, None)])
     rows = sorted((r.doc_id or 0, r.n_tokens) for r in count_tokens(docs).collect())
