@@ -209,7 +209,6 @@ class BoostedTrees(Model, _Settings, DefaultParamsReadable, DefaultParamsWritabl
                     out += leaf[node]
                 yield pd.Series(out)
 
-        margins.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
         cloudpickle.register_pickle_by_value(sys.modules[__name__])
         margin = F.pandas_udf(margins, "double")(vector_to_array(self.getFeaturesCol()))
         if self.getOrDefault("loss") == "squared":
