@@ -17,6 +17,7 @@ ended; the job then returns its sink read back as a table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,22 @@ SCORES = ("request_id BIGINT, received_at TIMESTAMP_NTZ, customer_id BIGINT, chu
 REJECTS = "request_id BIGINT, received_at TIMESTAMP_NTZ, customer_id BIGINT, reason STRING"
 
 
+def start_once_each(requests: DataFrame, write: Callable[[DataFrame, int], None], root: str,
+                    **trigger: object) -> StreamingQuery:
+    """Start passing each request of a stream to ``write`` once, when its id is seen first.
+
+    Ids are remembered for ever, in a state store on disk, so a copy is recognised however late it comes.
+    """
+    spark = requests.sparkSession
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ON_DISK)  # a query keeps the store that it was started with
+    try:
+        return (requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(write)
+                .option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start())
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
+
+
 def start_scoring(requests: DataFrame, churn: PipelineModel, value: PipelineModel, root: str,
                   **trigger: object) -> StreamingQuery:
     """Start scoring the stream ``requests`` into the tables ``scores`` and ``rejects`` under ``root``.
@@ -59,7 +76,6 @@ def start_scoring(requests: DataFrame, churn: PipelineModel, value: PipelineMode
     neither loses nor repeats a request.
     """
     from churnwise.plans import models as pm
-    spark = requests.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = validate_requests(batch).persist()
@@ -73,13 +89,7 @@ def start_scoring(requests: DataFrame, churn: PipelineModel, value: PipelineMode
         finally:
             checked.unpersist()
 
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ON_DISK)  # a query keeps the store that it was started with
-    try:
-        return (requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(write)
-                .option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start())
-    finally:
-        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
+    return start_once_each(requests, write, root, **trigger)
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
