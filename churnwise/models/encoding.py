@@ -100,6 +100,13 @@ def feature_names_of(model) -> list[str]:
     return [_feature_of(c) for c in assembler.getInputCols()]
 
 
+def feature_inputs_of(model) -> list[str]:
+    """The input behind each encoded feature of a fitted pipeline that starts with this encoding."""
+    assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
+    bodies = [c[len(ENCODED_PREFIX):] for c in assembler.getInputCols()]
+    return [b[2:] if b.startswith("n_") else b[2:].rsplit("_", 1)[0] for b in bodies]
+
+
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
