@@ -13,6 +13,7 @@ from churnwise.models import attribution as attr
 from churnwise.models import encoding as enc
 from churnwise.models import training as tr
 from churnwise.models import uplift
+from churnwise.models.forest import Forest
 from churnwise.operators import dedupe, experiments as ab
 from churnwise.plans import explain as xpl
 from churnwise.plans import models as pm
@@ -46,7 +47,7 @@ def call_list(churn: PipelineModel, churn_path: str, value: PipelineModel, rows:
     scored = tr.churn_probability(churn, rows).where("churn_probability >= 0.5").select(
         "customer_id", *INPUTS, "churn_probability", enc.encoded_array(rows).alias("_x"))
     inputs = enc.feature_inputs_of(churn)
-    forest = isinstance(fitted, RandomForestClassificationModel)
+    forest = isinstance(fitted, (RandomForestClassificationModel, Forest))
     if isinstance(fitted, LogisticRegressionModel):
         x = np.array([r.x for r in xpl._encoded(churn, sample).select("x").collect()])
         weights, means = fitted.coefficients.toArray(), x.mean(axis=0)
