@@ -226,6 +226,20 @@ def test_exact_quantiles_match_numpy_with_ties(spark, accuracy):
     assert got[("empty", None)] is None
 
 
+def test_quantiles_of_values_close_together_are_exact(spark, monkeypatch):
+    monkeypatch.setattr(mon, "FINER", 3)  # so that cells are cut again and again
+    rng = np.random.default_rng(5)
+    near = np.concatenate([5 + rng.random(900) * 1e-6, [-1e200, -3.5, -3.5, 0.0, 1e300]])
+    df = spark.createDataFrame([("near", float(v)) for v in near] + [("one", 7.5)], "feature string, value double").repartition(5)
+    got = {(r.feature, r.probability): r.value for r in mon.exact_quantiles(df, mon.feature_frame(spark, ["near", "one"]), few=10).collect()}
+    ranked = np.sort(near)
+    for p in mon.DECILES:
+        at = p * (len(near) - 1)
+        low, high = ranked[int(np.floor(at))], ranked[int(np.ceil(at))]
+        assert got["near", p] == pytest.approx(low + (at - np.floor(at)) * (high - low), rel=1e-14)
+        assert got["one", p] == 7.5
+
+
 def test_key_flag_with_a_hot_key_matches_a_plain_join(spark):
     from churnwise.operators.joins import hot_keys, with_key_flag
     # made-up rows: customer 17 holds a third of them, 99 is unknown, some keys are null
