@@ -29,9 +29,13 @@ def described_customers(signup: DataFrame, history: DataFrame, first: DataFrame)
     usable = F.lit(True)
     for name in DAILY_INPUTS:
         usable = usable & is_finite(name)
-    day = F.struct("snapshot_date", *[F.col(c).cast("double").alias(c) for c in DAILY_INPUTS])
-    days = history.where(usable).select("customer_id", day.alias("day")).join(first, "customer_id", "left").groupBy("customer_id").agg(
-        F.max("day").alias("latest"), F.max(F.when(F.col("day.snapshot_date") < F.col("first_day"), F.col("day"))).alias("before"))
+    day, date = F.struct("snapshot_date", *[F.col(c).cast("double").alias(c) for c in DAILY_INPUTS]), F.col("snapshot_date")
+    history = history.where(usable)
+    # The two dates are found first, so only their rows are compared by their figures. The history is never sorted.
+    dates = history.select("customer_id", "snapshot_date").join(first.hint("shuffle_hash"), "customer_id", "left").groupBy("customer_id").agg(
+        F.max(date).alias("last"), F.max(F.when(date < F.col("first_day"), date)).alias("last_before"))
+    days = history.join(dates.hint("shuffle_hash"), "customer_id").where((date == F.col("last")) | (date == F.col("last_before"))).groupBy("customer_id").agg(
+        F.max(F.when(date == F.col("last"), day)).alias("latest"), F.max(F.when(date == F.col("last_before"), day)).alias("before"))
 
     def inputs(of: str) -> Column:
         age = F.datediff(f"{of}.snapshot_date", "signup_date").cast("double")

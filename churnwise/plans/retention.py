@@ -19,7 +19,7 @@ from churnwise.plans import explain as xpl
 from churnwise.plans import models as pm
 from churnwise.plans.experiments import reduced_assignments
 from churnwise.session import job_dir
-from churnwise.sources.files import write_json_report
+from churnwise.sources.files import write_json_report, write_new_version
 from churnwise.sources.tables import read_table
 
 INPUTS = [*enc.NUMERIC_INPUTS, *enc.CATEGORICAL_INPUTS]
@@ -86,7 +86,9 @@ def nudge_uplift(spark: SparkSession, data_dir: str, experiment: str = NUDGE) ->
     log = read_table(spark, data_dir, "ab_assignments").where(F.col("experiment_id") == experiment)
     first = log.groupBy("customer_id").agg(F.to_date(F.min("logged_at")).alias("first_day"))
     signup = dedupe.current_subscribers(read_table(spark, data_dir, "subscribers")).select("customer_id", "signup_date")
-    days = uplift.described_customers(signup, read_table(spark, data_dir, "feature_history"), first)
+    described = uplift.described_customers(signup, read_table(spark, data_dir, "feature_history"), first)
+    # one row per customer, stored so that the history is gone through once
+    days = spark.read.schema(described.schema).parquet(write_new_version(spark, described, job_dir(spark, data_dir, "features", "nudge_uplift")))
     outcomes = reduced_assignments(spark, data_dir).where(F.col("experiment_id") == experiment).where(
         "variant in ('control', 'treatment') and converted is not null").select("customer_id", "variant", "converted")
     seen = days.where("before is not null").join(outcomes, "customer_id").select("customer_id", "variant", "converted", "before").persist()
