@@ -1,9 +1,11 @@
 """Jobs that look back in time, against cases worked out by hand."""
 
 import datetime as dt
+import re
 
 import pytest
 
+from churnwise.models import uplift
 from churnwise.operators import experiments, features
 
 D, T = dt.date, dt.datetime
@@ -40,3 +42,16 @@ def test_lift_is_corrected_by_engagement_before_the_experiment(spark):
     assert got["a"].adjusted_lift == pytest.approx(0.1) and got["a"].p_value == pytest.approx(0.574149, abs=1e-6)
     assert tuple(got["alone"])[1:] == (1, 0, None, None, None, None, None, None)
     assert tuple(got["same"])[1:] == (2, 2, 0.0, 0.0, 0.0, 0.0, 0.0, None)
+
+
+def test_looking_back_keeps_one_date_per_customer_and_never_sorts_the_history(spark):
+    history = spark.range(1000).selectExpr("id % 10 as customer_id", "date_add(date '2026-08-01', cast(id div 10 as int)) as snapshot_date", *[
+        f"cast(id as double) as {name}" for name in uplift.DAILY_INPUTS])
+    log = spark.range(10).selectExpr("'a' as experiment_id", "id as customer_id", "'control' as variant", "1 as converted", "timestamp_ntz '2026-09-05 08:00:00' as logged_at")
+    signup = spark.range(10).selectExpr("id as customer_id", "date '2026-07-01' as signup_date")
+    first = log.selectExpr("customer_id", "to_date(logged_at) as first_day")
+    for found in experiments.adjusted_effects(log, log, history), uplift.described_customers(signup, history, first):
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("ShuffledHashJoin") >= 2
+        assert not re.search(r"keys=\[[^]]*snapshot_date", plan)
+    assert {tuple(r.before[:1]) + tuple(r.latest[:1]) for r in found.collect()} == {(340.0 + i, 990.0 + i) for i in range(10)}
