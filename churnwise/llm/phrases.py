@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -74,9 +75,10 @@ def _hash_of_word(lang: Column, word: Column) -> Column:
 
 
 def _encode(docs: DataFrame, frequent: HashFilter) -> DataFrame:
-    """Each text as the hashes of its frequent words, with 0 wherever a phrase can't go on."""
+    """Each text as the hashes of its frequent words, with 0 wherever a phrase can't go on, and the mark of the share of texts it belongs to."""
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mark = np.uint64(xxh64_intdigest(str(TaskContext.get().partitionId()))).view(np.int64)
         for batch in batches:
             rows = []
             for lang, text in zip(batch[0].to_pylist(), batch[1]):
@@ -89,41 +91,44 @@ def _encode(docs: DataFrame, frequent: HashFilter) -> DataFrame:
                     rows.append(out[(out != 0) | np.concatenate([[False], out[:-1] != 0])])
             ends = np.cumsum([0, *map(len, rows)])
             values = np.concatenate([np.zeros(0, np.uint64), *rows]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))], names=["words"])
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)), pa.array(np.full(len(rows), mark))], names=["words", "mark"])
 
-    return docs.mapInArrow(encoded, "words array<bigint>")
+    return docs.mapInArrow(encoded, "words array<bigint>, mark bigint")
 
 
-def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Encoded words in portions of whole texts, with the hash of each run of ``length`` words and
-    whether it is one piece."""
+def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.int64]]:
+    """Encoded words in portions of whole texts of one mark, with the hash of each run of ``length`` words,
+    whether it is one piece, and the mark."""
     for batch in batches:
         ends = batch[0].offsets.to_numpy()
         values = batch[0].values.to_numpy(zero_copy_only=False).view(np.uint64)
-        cuts = np.unique(np.searchsorted(ends, np.arange(ends[0], ends[-1], PORTION), "right") - 1)
+        marks = batch[1].to_numpy()
+        cuts = np.unique(np.concatenate([np.searchsorted(ends, np.arange(ends[0], ends[-1], PORTION), "right") - 1, np.flatnonzero(marks[1:] != marks[:-1]) + 1]))
         for a, b in zip(cuts, [*cuts[1:], len(ends) - 1]):
             own = values[ends[a]:ends[b]]
             if len(own) >= length:
                 zeros = np.concatenate([[0], np.cumsum(own == 0)])
-                yield own, run_hashes(own, length), zeros[length:] == zeros[:-length]
+                yield own, run_hashes(own, length), zeros[length:] == zeros[:-length], marks[a]
 
 
-def _summed(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each hash once, with the sum of its counts."""
+def _summed(hashes: list[np.ndarray], counts: list[np.ndarray], marks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each hash once, with the sum of its counts and one of its marks."""
     every, which = np.unique(np.concatenate(hashes), return_inverse=True)
-    return every, np.bincount(which, np.concatenate(counts), len(every)).astype(np.int64)
+    mark = np.zeros(len(every), np.int64)
+    mark[which] = np.concatenate(marks)
+    return every, np.bincount(which, np.concatenate(counts), len(every)).astype(np.int64), mark
 
 
 def _count_runs(texts: DataFrame, length: int, open_now: HashFilter, open_before: HashFilter, shorter: HashFilter | None) -> DataFrame:
-    """hash and f, the occurrences, of the phrases of ``length`` words that this expansion of the frontier reaches.
+    """hash, f, the occurrences, and the mark of some texts that hold it, of the phrases of ``length`` words that this expansion of the frontier reaches.
 
     It reaches phrases that start or end with a word that is open now and wasn't before. A phrase is
     passed over if one of its two parts that are a word shorter was counted and isn't frequent. Tasks
     add up what they count before they pass it on, by hash alone, since most of it is rare.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = [], []
-        for own, runs, whole in _runs(batches, length):
+        hashes, counts, marks = [], [], []
+        for own, runs, whole, mark in _runs(batches, length):
             now, before = open_now.holds(own), open_before.holds(own)
             first, last = slice(0, len(runs)), slice(length - 1, len(own))
             whole &= (now[first] | now[last]) & ~(before[first] | before[last])
@@ -133,36 +138,48 @@ def _count_runs(texts: DataFrame, length: int, open_now: HashFilter, open_before
             found, n = np.unique(runs[whole], return_counts=True)
             hashes.append(found)
             counts.append(n)
+            marks.append(np.full(len(found), mark))
             if sum(map(len, hashes)) > HELD_RUNS:
-                hashes, counts = ([x] for x in _summed(hashes, counts))
+                hashes, counts, marks = ([x] for x in _summed(hashes, counts, marks))
                 if len(hashes[0]) > HELD_RUNS // 2:
-                    yield passed_on(hashes[0], counts[0])
-                    hashes, counts = [], []
+                    yield passed_on(hashes[0], counts[0], marks[0])
+                    hashes, counts, marks = [], [], []
         if hashes:
-            yield passed_on(*_summed(hashes, counts))
+            yield passed_on(*_summed(hashes, counts, marks))
 
-    def passed_on(found: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["hash", "f"])
+    def passed_on(found: np.ndarray, n: np.ndarray, mark: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n), pa.array(mark)], names=["hash", "f", "mark"])
 
-    return texts.mapInArrow(counted, "hash bigint, f bigint").groupBy("hash").agg(F.sum("f").alias("f"))
+    return texts.mapInArrow(counted, "hash bigint, f bigint, mark bigint").groupBy("hash").agg(F.sum("f").alias("f"), F.min("mark").alias("mark"))
 
 
-def _spell(texts: DataFrame, length: int, frequent: DataFrame) -> DataFrame:
-    """``frequent`` (hash, f) with ``phrase``, the hashes of its words."""
-    wanted, columns = HashFilter(frequent.select("hash")), ["hash", *(f"w{i}" for i in range(length))]
+def _spellings(texts: DataFrame, length: int, frequent: DataFrame) -> DataFrame:
+    """The hash and the words of each phrase of ``frequent`` (hash, mark), and of a few others.
+
+    Only texts with the phrase's mark spell it, so the rows are about as many as the phrases, however many texts hold them.
+    """
+    columns = ["hash", *(f"w{i}" for i in range(length))]
+    wanted = HashFilter(frequent.select("hash"))
+    here = HashFilter(frequent.select(F.shiftrightunsigned("hash", 25).bitwiseXOR(F.col("mark"))))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(0, np.uint64)
-        for own, runs, whole in _runs(batches, length):
+        for own, runs, whole, mark in _runs(batches, length):
             at = np.flatnonzero(whole & wanted.holds(runs))
+            at = at[here.holds((runs[at] >> np.uint64(25)) ^ mark.view(np.uint64))]
             found, which = np.unique(runs[at], return_index=True)
             new = ~np.isin(found, known, assume_unique=True)
             known = np.concatenate([known[-HELD_RUNS:], found[new]])
             own, at = own.view(np.int64), at[which[new]]
             yield pa.RecordBatch.from_arrays([pa.array(found[new].view(np.int64)), *(pa.array(own[at + i]) for i in range(length))], names=columns)
 
-    rows = texts.mapInArrow(spelled, ", ".join(f"{c} bigint" for c in columns)).distinct()
-    return rows.join(frequent, "hash").select("hash", F.array(*columns[1:]).alias("phrase"), "f")
+    return texts.mapInArrow(spelled, ", ".join(f"{c} bigint" for c in columns))
+
+
+def _spell(texts: DataFrame, length: int, frequent: DataFrame) -> DataFrame:
+    """``frequent`` (hash, f, mark) with ``phrase``, the hashes of its words, instead of the mark."""
+    rows = _spellings(texts, length, frequent).distinct()
+    return rows.join(frequent, "hash").select("hash", F.array(*[f"w{i}" for i in range(length)]).alias("phrase"), "f")
 
 
 def _scored(phrases: DataFrame, single: DataFrame, open_words: DataFrame, percent: int) -> DataFrame:

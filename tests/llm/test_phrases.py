@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from churnwise.llm import phrases
+from churnwise.llm.hashing import HashFilter
 from churnwise.llm.phrases import mine_phrases
 from churnwise.llm.workspace import Workspace
 
@@ -53,5 +54,16 @@ def test_phrases_are_those_of_a_full_search(spark, monkeypatch, top, percent, lo
     assert sorted(tuple(r) for r in got) == _full_search(rows, longest, 8, top, percent)
 
 
+def test_a_phrase_is_spelled_once_however_many_tasks_hold_it(spark):
+    docs = spark.createDataFrame([("en", "one two three four")] * 800, "lang string, text string").repartition(8)
+    work = Workspace(spark, "t")
+    every = HashFilter()
+    every.bits[:] = ~every.bits
+    texts = work.store(phrases._encode(docs, every), "texts")
+    counts = work.store(phrases._count_runs(texts, 2, every, HashFilter(), None), "counts")
+    assert [r.f for r in counts.collect()] == [800] * 3
+    assert phrases._spellings(texts, 2, counts).count() == 3
+
+
 def test_without_texts_there_are_no_phrases(spark):
     assert mine_phrases(spark.createDataFrame([], "lang string, text string"), Workspace(spark, "t")).count() == 0
