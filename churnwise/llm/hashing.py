@@ -11,17 +11,30 @@ from pyspark.sql import functions as F
 #: Bits of a HashFilter: 4 MB, whatever it holds.
 FILTER_BITS = 1 << 25
 
+#: Most powers in a table that is kept, a power of two.
+KEPT_POWERS = 1 << 20
+
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+_INVERSE = pow(_MULTIPLIERS[0], -1, 1 << 64)
 _IN_WORD = np.ones(256, bool)
+_NUMBERS = np.arange(1, 257, dtype=np.uint64)
 _IN_WORD[[0x20, *range(0x09, 0x0E)]] = False  # space, tab, line feed, vertical tab, form feed, return
 
 
-@lru_cache(maxsize=4)
-def _powers(n: int, base: int = _MULTIPLIERS[0]) -> np.ndarray:
+def _new_powers(n: int, base: int) -> np.ndarray:
     with np.errstate(over="ignore"):
         return np.cumprod(np.full(n, base, np.uint64))
 
 
+_kept_powers = lru_cache(maxsize=None)(_new_powers)
+
+
+def _powers(n: int, base: int = _MULTIPLIERS[0]) -> np.ndarray:
+    """The first powers of ``base``, at least n of them; those for texts up to ``KEPT_POWERS`` bytes are computed once."""
+    size = 1 << n.bit_length()
+    return (_kept_powers if size <= KEPT_POWERS else _new_powers)(size, base)
+
+
 def words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and 64-bit hash of each word of a UTF-8 text; words are cut at ASCII white space."""
     data = np.frombuffer(text, np.uint8)
@@ -29,12 +42,11 @@ def words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts, ends = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T
     if not len(starts):
         return starts, ends, np.zeros(0, np.uint64)
-    lengths = ends - starts
-    firsts = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum())) - np.repeat(firsts, lengths)
-    powers = _powers(1 << int(lengths.max()).bit_length())
-    terms = powers[place] * (data[inside[1:-1]].astype(np.uint64) + np.uint64(1))
-    return starts, ends, _joined(np.add.reduceat(terms, firsts), lengths.astype(np.uint64))
+    # As in string_hashes: a difference of two sums, shifted back to the start of the text.
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_NUMBERS.take(data, mode="clip") * _powers(len(data))[: len(data)], out=sums[1:])
+    own = (sums[ends] - sums[starts]) * _powers(len(data), _INVERSE)[starts] * np.uint64(_MULTIPLIERS[0])
+    return starts, ends, _joined(own, (ends - starts).astype(np.uint64))
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -46,6 +58,12 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return h
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """Each hash once, in ascending order; many times faster than ``np.unique`` for numbers of 64 bits."""
+    ordered = np.sort(hashes)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]]
+
+
 def run_hashes(items: np.ndarray, length: int) -> np.ndarray:
     """Hash of each run of ``length`` consecutive items; number i starts at item i.
 
@@ -70,10 +88,9 @@ def string_hashes(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
     Sums of bytes times powers of an odd base, modulo 2**64, are built once. The difference of two
     sums is the hash of the string between them, shifted back by the inverse power of its start.
     """
-    size = 1 << len(data).bit_length()
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTES[data] * _powers(size)[: len(data)], out=sums[1:])
-    back, found = _powers(size, pow(_MULTIPLIERS[0], -1, 1 << 64)), []
+    np.cumsum(_BYTES.take(data, mode="clip") * _powers(len(data))[: len(data)], out=sums[1:])
+    back, found = _powers(len(data), _INVERSE), []
     for length in lengths:
         h = sums[length:] - sums[: max(0, len(sums) - length)]
         h *= back[: len(h)]

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.hashing import run_hashes, words
+from churnwise.llm.hashing import distinct, run_hashes, words
 from churnwise.llm.workspace import Workspace
 
 #: Difference cover: for each period, residues of which two always differ by any given amount.
@@ -95,7 +95,7 @@ def remove_repeated_passages(docs: DataFrame, work: Workspace, window: int = 50)
                 if len(hashes) < window:  # holds no passage, so even a copy loses nothing
                     found.append(hashes[:0])
                 else:
-                    found.append(np.append(np.unique(anchors.of(hashes)[1]), run_hashes(hashes, len(hashes))))
+                    found.append(np.append(distinct(anchors.of(hashes)[1]), run_hashes(hashes, len(hashes))))
             sizes = [len(f) for f in found]
             whole = np.zeros(sum(sizes), bool)
             whole[[end - 1 for end, size in zip(np.cumsum(sizes), sizes) if size]] = True

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.hashing import run_hashes, string_hashes
+from churnwise.llm.hashing import distinct, run_hashes, string_hashes
 from churnwise.llm.substring_dedup import covered, first_owner
 from churnwise.llm.workspace import Workspace
 
@@ -74,6 +74,15 @@ def stretches(text: bytes, length: int) -> Stretches:
     return Stretches(strings, anchors[starts], run_hashes(ends, 3)[0], starts, sizes)
 
 
+def anchors(text: bytes, length: int) -> np.ndarray:
+    """The different anchors of a text's stretches, without their strings."""
+    data, gram, found = np.frombuffer(text, np.uint8), max(1, length * 2 // 5), [np.zeros(0, np.uint64)]
+    for at in range(0, len(data) - length + 1, BLOCK):
+        own = _least(string_hashes(data[at: at + BLOCK + length - 1], gram)[0], length - gram + 1)
+        found.append(own[np.append(True, own[1:] != own[:-1])])
+    return distinct(np.concatenate(found))
+
+
 def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Positions of the values that are among ``wanted``; most others are told by their last bits."""
     if not len(wanted):
@@ -141,7 +150,7 @@ def remove_repeated_strings(docs: DataFrame, work: Workspace, length: int = 100)
              .withColumn("id", F.coalesce("doc_id", last)))
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _rows(((key, np.unique(stretches(text, length).anchors)) for key, text in _texts(batches)), "anchor")
+        return _rows(((key, anchors(text, length)) for key, text in _texts(batches)), "anchor")
 
     def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = ((key, stretches(text, length)) for key, text in _texts(batches))
