@@ -96,19 +96,21 @@ def _encode(docs: DataFrame, frequent: HashFilter) -> DataFrame:
     return docs.mapInArrow(encoded, "words array<bigint>, mark bigint")
 
 
-def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.int64]]:
-    """Encoded words in portions of whole texts of one mark, with the hash of each run of ``length`` words,
-    whether it is one piece, and the mark."""
+def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.int64]]:
+    """Encoded words in portions of whole texts of one mark, and the mark."""
     for batch in batches:
         ends = batch[0].offsets.to_numpy()
         values = batch[0].values.to_numpy(zero_copy_only=False).view(np.uint64)
         marks = batch[1].to_numpy()
         cuts = np.unique(np.concatenate([np.searchsorted(ends, np.arange(ends[0], ends[-1], PORTION), "right") - 1, np.flatnonzero(marks[1:] != marks[:-1]) + 1]))
         for a, b in zip(cuts, [*cuts[1:], len(ends) - 1]):
-            own = values[ends[a]:ends[b]]
-            if len(own) >= length:
-                zeros = np.concatenate([[0], np.cumsum(own == 0)])
-                yield own, run_hashes(own, length), zeros[length:] == zeros[:-length], marks[a]
+            yield values[ends[a]:ends[b]], marks[a]
+
+
+def _whole(words: np.ndarray, length: int) -> np.ndarray:
+    """Whether each run of ``length`` encoded words is one piece."""
+    zeros = np.concatenate([[0], np.cumsum(words == 0)])
+    return zeros[length:] == zeros[:-length]
 
 
 def _summed(hashes: list[np.ndarray], counts: list[np.ndarray], marks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,7 +130,10 @@ def _count_runs(texts: DataFrame, length: int, open_now: HashFilter, open_before
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts, marks = [], [], []
-        for own, runs, whole, mark in _runs(batches, length):
+        for own, mark in _encoded(batches):
+            if len(own) < length:
+                continue
+            runs, whole = run_hashes(own, length), _whole(own, length)
             now, before = open_now.holds(own), open_before.holds(own)
             first, last = slice(0, len(runs)), slice(length - 1, len(own))
             whole &= (now[first] | now[last]) & ~(before[first] | before[last])
@@ -153,33 +158,38 @@ def _count_runs(texts: DataFrame, length: int, open_now: HashFilter, open_before
     return texts.mapInArrow(counted, "hash bigint, f bigint, mark bigint").groupBy("hash").agg(F.sum("f").alias("f"), F.min("mark").alias("mark"))
 
 
-def _spellings(texts: DataFrame, length: int, frequent: DataFrame) -> DataFrame:
-    """The hash and the words of each phrase of ``frequent`` (hash, mark), and of a few others.
+def _spellings(texts: DataFrame, longest: int, frequent: DataFrame) -> DataFrame:
+    """The hash and ``phrase``, the hashes of the words, of each phrase of ``frequent`` (hash, mark), and of a few others.
 
-    Only texts with the phrase's mark spell it, so the rows are about as many as the phrases, however many texts hold them.
+    Phrases of all lengths are spelled in one pass. Only texts with the phrase's mark spell it, so the rows
+    are about as many as the phrases, however many texts hold them.
     """
-    columns = ["hash", *(f"w{i}" for i in range(length))]
     wanted = HashFilter(frequent.select("hash"))
     here = HashFilter(frequent.select(F.shiftrightunsigned("hash", 25).bitwiseXOR(F.col("mark"))))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.zeros(0, np.uint64)
-        for own, runs, whole, mark in _runs(batches, length):
-            at = np.flatnonzero(whole & wanted.holds(runs))
-            at = at[here.holds((runs[at] >> np.uint64(25)) ^ mark.view(np.uint64))]
-            found, which = np.unique(runs[at], return_index=True)
-            new = ~np.isin(found, known, assume_unique=True)
-            known = np.concatenate([known[-HELD_RUNS:], found[new]])
-            own, at = own.view(np.int64), at[which[new]]
-            yield pa.RecordBatch.from_arrays([pa.array(found[new].view(np.int64)), *(pa.array(own[at + i]) for i in range(length))], names=columns)
-
-    return texts.mapInArrow(spelled, ", ".join(f"{c} bigint" for c in columns))
-
-
-def _spell(texts: DataFrame, length: int, frequent: DataFrame) -> DataFrame:
-    """``frequent`` (hash, f, mark) with ``phrase``, the hashes of its words, instead of the mark."""
-    rows = _spellings(texts, length, frequent).distinct()
-    return rows.join(frequent, "hash").select("hash", F.array(*[f"w{i}" for i in range(length)]).alias("phrase"), "f")
+        known = {length: np.zeros(0, np.uint64) for length in range(2, longest + 1)}
+        for own, mark in _encoded(batches):
+            for length, before in known.items():
+                runs = run_hashes(own, length)
+                at = np.flatnonzero(_whole(own, length))
+                at = at[wanted.holds(runs[at])]
+                at = at[here.holds((runs[at] >> np.uint64(25)) ^ mark.view(np.uint64))]
+                found, which = np.unique(runs[at], return_index=True)
+                new = ~np.isin(found, before, assume_unique=True)
+                if new.any():
+                    known[length] = np.concatenate([before[-HELD_RUNS:], found[new]])
+                    words = own.view(np.int64)[at[which[new], None] + np.arange(length)]
+                    phrase = pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1) * length, pa.int32()), pa.array(words.ravel()))
+                    yield pa.RecordBatch.from_arrays([pa.array(found[new].view(np.int64)), phrase], names=["hash", "phrase"])
+
+    return texts.mapInArrow(spelled, "hash bigint, phrase array<bigint>")
+
+
+def _spell(texts: DataFrame, longest: int, frequent: DataFrame) -> DataFrame:
+    """``frequent`` (length, hash, f, mark) with ``phrase``, the hashes of its words, instead of length and mark."""
+    rows = _spellings(texts, longest, frequent).distinct().withColumn("length", F.size("phrase"))
+    return rows.join(frequent, ["length", "hash"]).select("phrase", "f")
 
 
 def _scored(phrases: DataFrame, single: DataFrame, open_words: DataFrame, percent: int) -> DataFrame:
@@ -242,16 +252,20 @@ def mine_phrases(docs: DataFrame, work: Workspace, longest: int = 5, least: int
     reached = F.sum("words").over(Window.partitionBy("lang").orderBy("octave")) - F.col("words")
     limits = octaves.withColumn("reached", reached).where(F.col("reached") < 2 * top).groupBy("lang").agg(F.max("limit").alias("limit"))
     phrases, open_before, n = None, HashFilter(), 0
+    frequent: dict[int, DataFrame] = {}  # hashes of the phrases found so far, by their length
     while True:
         limits = work.store(limits, f"limits-{n}")
         open_words = single.join(limits, "lang").where("f <= limit")
         open_now = HashFilter(open_words.select("hash"))
         for length in range(2, longest + 1):
-            shorter = None if length == 2 else HashFilter(phrases.where(F.size("phrase") == length - 1).select("hash"))
-            counted = _count_runs(texts, length, open_now, open_before, shorter).where(f"f >= {least}")
-            new = work.store(_spell(texts, length, work.store(counted, f"counts-{n}-{length}")), f"phrases-{n}-{length}")
-            phrases = new if phrases is None else phrases.unionByName(new)
-        scored = work.store(_scored(phrases.drop("hash"), single, open_words, percent), f"scored-{n}")
+            shorter = None if length == 2 else HashFilter(frequent[length - 1])
+            counted = work.store(_count_runs(texts, length, open_now, open_before, shorter).where(f"f >= {least}"), f"counts-{n}-{length}")
+            frequent[length] = frequent[length].unionByName(counted.select("hash")) if n else counted.select("hash")
+            counted = counted.withColumn("length", F.lit(length))
+            found = counted if length == 2 else found.unionByName(counted)
+        new = work.store(_spell(texts, longest, found), f"phrases-{n}")
+        phrases = phrases.unionByName(new) if n else new
+        scored = work.store(_scored(phrases, single, open_words, percent), f"scored-{n}")
         best = _first_of_each(scored, top, F.desc("score"), F.desc("a"))
         last = best.groupBy("lang").agg(F.count("*").alias("found"), F.min("score").alias("score"))
         needed = F.when(F.col("found") >= top, F.floor(F.expr("cast(1000 as decimal(38, 0)) * n div greatest(score, 1)"))).otherwise(_UNLIMITED)

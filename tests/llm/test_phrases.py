@@ -4,11 +4,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from churnwise.llm import phrases
-from churnwise.llm.hashing import HashFilter
-from churnwise.llm.phrases import mine_phrases
+from churnwise.llm.hashing import HashFilter, run_hashes
+from churnwise.llm.phrases import _spellings, mine_phrases
 from churnwise.llm.workspace import Workspace
 
 
@@ -67,3 +68,12 @@ def test_a_phrase_is_spelled_once_however_many_tasks_hold_it(spark):
 
 def test_without_texts_there_are_no_phrases(spark):
     assert mine_phrases(spark.createDataFrame([], "lang string, text string"), Workspace(spark, "t")).count() == 0
+
+
+def test_phrases_of_all_lengths_are_spelled_in_one_pass(spark):
+    texts = spark.createDataFrame([([1, 2, 3, 0, 4, 5], 7)], "words array<bigint>, mark bigint")
+    words = np.array([1, 2, 3], np.uint64)
+    wanted = np.concatenate([run_hashes(words, 2)[:1], run_hashes(words, 3)]).view(np.int64).tolist()
+    frequent = spark.createDataFrame([(h, 7) for h in wanted], "hash bigint, mark bigint")
+    got = {tuple(r.phrase): r.hash for r in _spellings(texts, 3, frequent).collect()}
+    assert got == dict(zip([(1, 2), (1, 2, 3)], wanted))
