@@ -18,7 +18,7 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bi
 _ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids", pa.binary()), ("doc_tokens", pa.int64()),
                     ("sequence_id", pa.int64()), ("offset", pa.int64())])
-_BATCH = 4096
+_BATCH = 512
 
 
 class SumOfSquaresPacker:

@@ -8,7 +8,7 @@ from array import array
 from functools import lru_cache
 
 #: Words whose ids a Python worker remembers at least; it holds twice as many at most.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 #: Characters up to which a word is remembered.
 LONGEST_REMEMBERED = 64
 
