@@ -75,3 +75,23 @@ def test_constant_labels_and_empty_tables(spark):
     assert {r.prediction for r in GradientBoosting(maxIter=2).fit(rows).transform(rows).collect()} == {1.0}
     with pytest.raises(ValueError, match="no rows"):
         GradientBoosting().fit(rows.limit(0))
+
+
+@pytest.mark.parametrize("loss", ["logistic", "squared"])
+def test_each_level_counts_few_rows_and_splits_like_a_full_count(monkeypatch, loss):
+    rng = np.random.default_rng(5)
+    codes = np.vstack([rng.integers(0, 9, (2, 3000)), rng.integers(0, 2, (10, 3000))]).astype(np.uint8)
+    y, keys = (codes[0] + 3 * codes[4] + 3 * codes[11] > 7).astype(float), np.arange(3000, dtype=np.uint64)
+    settings = {"maxIter": 1, "maxDepth": 4, "stepSize": 1.0, "rowShare": 1.0, "featureShare": 1.0, "seed": 1, "loss": loss}
+    read, count = [], boosting._counted
+    monkeypatch.setattr(boosting, "_total", lambda values: values)
+    monkeypatch.setattr(boosting, "_counted", lambda codes, *rest: read.append(len(codes)) or count(codes, *rest))
+    tree, = boosting._grow(codes, keys, y, [np.arange(8.0)] * 2 + [np.zeros(1)] * 10, 0.0, 2.0 ** 30, settings)
+    assert sum(read) <= 4 * 3000 * (1 + 3 / 2) * 1.1  # two features and two groups, not twelve features on four levels
+    node = np.zeros(3000, np.int64)
+    for level in range(4):
+        at = node + (1 << level) - 1
+        node = 2 * node + (codes[np.array(tree["feature"])[at], np.arange(3000)] > np.array(tree["limit"])[at])
+    slope, curve = (0.5 - y, 0.25) if loss == "logistic" else (-y, 1.0)
+    expected = [-slope[node == k].sum() / ((node == k).sum() * curve + boosting.SMOOTHING) for k in range(16)]
+    assert np.allclose(tree["value"], expected, atol=1e-5)
