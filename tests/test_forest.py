@@ -73,3 +73,10 @@ def test_constant_labels_and_empty_tables(spark):
     assert {r.prediction for r in RandomForest(numTrees=2).fit(rows).transform(rows).collect()} == {1.0}
     with pytest.raises(ValueError, match="no rows"):
         RandomForest().fit(rows.limit(0))
+
+
+def test_rows_without_weights_weigh_one(spark):
+    x, y = _made_up(300)
+    rows = _rows(spark, x, y).withColumn("w", F.lit(1.0))
+    settings = {"numTrees": 4, "maxDepth": 5, "seed": 2}
+    assert RandomForest(**settings).fit(rows).nodes().equals(RandomForest(weightCol="w", **settings).fit(rows).nodes())
